@@ -154,13 +154,17 @@ def exact_quantiles(
         .withColumn("_frac", F.col("_pos") - F.col("_lo"))
     )
     ranks = probes.select(*group_cols, "q", F.explode(F.array(F.col("_lo"), F.col("_hi"))).alias("_rank")).distinct()
-    cond = [ranks[g].eqNullSafe(cum[g]) for g in group_cols] + [
-        cum["n_upto"] - cum["n_value"] <= ranks["_rank"],
-        ranks["_rank"] < cum["n_upto"],
-    ]
-    at_rank = F.broadcast(ranks).join(cum, on=cond, how="inner").select(
-        *[ranks[g] for g in group_cols], ranks["q"], ranks["_rank"], cum[value_col].cast("double").alias("_v")
+    renamed = cum.select(
+        *[F.col(g).alias(f"_c_{g}") for g in group_cols],
+        F.col(value_col).cast("double").alias("_v"),
+        (F.col("n_upto") - F.col("n_value")).alias("_first"),
+        F.col("n_upto").alias("_end"),
     )
+    cond = [F.col(g).eqNullSafe(F.col(f"_c_{g}")) for g in group_cols] + [
+        F.col("_first") <= F.col("_rank"),
+        F.col("_rank") < F.col("_end"),
+    ]
+    at_rank = F.broadcast(ranks).join(renamed, on=cond, how="inner").select(*group_cols, "q", "_rank", "_v")
     lo = at_rank.select(*group_cols, "q", F.col("_rank").alias("_lo"), F.col("_v").alias("_v_lo"))
     hi = at_rank.select(*group_cols, "q", F.col("_rank").alias("_hi"), F.col("_v").alias("_v_hi"))
     out = (
