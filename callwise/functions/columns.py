@@ -50,3 +50,8 @@ def number_text(c: Column) -> Column:
     to scientific notation outside [1e-3, 1e7); those are rewritten without exponent.
     """
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(c.cast("string"))
+
+
+def strip_spaces(c: Column) -> Column:
+    """The text without surrounding white space."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")

@@ -59,9 +59,15 @@ class FeatureSpec:
         return FeatureSpec(cats, nums, scale_numeric)
 
 
-def encoding_stages(train: DataFrame, spec: FeatureSpec, features_col: str = "features") -> list:
+def encoding_stages(
+    train: DataFrame, spec: FeatureSpec, features_col: str = "features", vocabulary: DataFrame | None = None
+) -> list:
     """Encoding stages fitted to ``train``: standardisation (as SQL with the fitted constants),
-    string indexing in code-point order, one-hot without dropping a level, assembly."""
+    string indexing in code-point order, one-hot without dropping a level, assembly.
+
+    ``vocabulary``, when given, is the frame whose categorical levels define the slots
+    (for a slot layout shared across fits); otherwise the training levels do.
+    """
     stages = []
     num_inputs = list(spec.numeric)
     if spec.numeric:
@@ -80,14 +86,13 @@ def encoding_stages(train: DataFrame, spec: FeatureSpec, features_col: str = "fe
     if spec.categorical:
         idx_cols = [f"_idx_{c}" for c in spec.categorical]
         cat_vectors = [f"_ohe_{c}" for c in spec.categorical]
-        stages.append(
-            StringIndexer(
-                inputCols=list(spec.categorical),
-                outputCols=idx_cols,
-                stringOrderType="alphabetAsc",
-                handleInvalid="keep",
-            )
+        indexer = StringIndexer(
+            inputCols=list(spec.categorical),
+            outputCols=idx_cols,
+            stringOrderType="alphabetAsc",
+            handleInvalid="keep",
         )
+        stages.append(indexer.fit(vocabulary.select(*spec.categorical)) if vocabulary is not None else indexer)
         stages.append(OneHotEncoder(inputCols=idx_cols, outputCols=cat_vectors, dropLast=True))
     stages.append(VectorAssembler(inputCols=cat_vectors + num_inputs, outputCol=features_col))
     return stages
@@ -146,6 +151,7 @@ def fit_logistic(
     C: float = 1.0,
     max_iter: int = 500,
     tol: float = 1e-10,
+    vocabulary: DataFrame | None = None,
 ) -> FittedModel:
     """L2 logistic regression, unpenalised intercept, minimising sum(w * logloss) + ||beta||^2 / (2C)."""
     weights = balanced_weight_map(train, label) if class_weight == "balanced" else class_weight
@@ -163,7 +169,7 @@ def fit_logistic(
         tol=tol,
         family="binomial",
     )
-    stages = encoding_stages(data, spec) + [lr]
+    stages = encoding_stages(data, spec, vocabulary=vocabulary) + [lr]
     return FittedModel(Pipeline(stages=stages).fit(data), spec)
 
 
@@ -175,6 +181,7 @@ def fit_decision_tree(
     min_leaf: int = 50,
     max_bins: int = 128,
     seed: int = 42,
+    vocabulary: DataFrame | None = None,
 ) -> FittedModel:
     """Gini classification tree; a row's score is its leaf's share of label 1."""
     data = train.withColumn("_label", F.col(label).cast("double"))
@@ -187,7 +194,7 @@ def fit_decision_tree(
         impurity="gini",
         seed=seed,
     )
-    return FittedModel(Pipeline(stages=encoding_stages(data, spec) + [tree]).fit(data), spec)
+    return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [tree]).fit(data), spec)
 
 
 def fit_random_forest(
@@ -199,6 +206,7 @@ def fit_random_forest(
     min_leaf: int = 1,
     max_bins: int = 64,
     seed: int = 42,
+    vocabulary: DataFrame | None = None,
 ) -> FittedModel:
     """Bootstrapped forest with the square root of the slot count tried per split."""
     data = train.withColumn("_label", F.col(label).cast("double"))
@@ -214,7 +222,7 @@ def fit_random_forest(
         impurity="gini",
         seed=seed,
     )
-    return FittedModel(Pipeline(stages=encoding_stages(data, spec) + [forest]).fit(data), spec)
+    return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [forest]).fit(data), spec)
 
 
 def fit_gradient_boosting(
@@ -226,6 +234,7 @@ def fit_gradient_boosting(
     step: float = 0.1,
     max_bins: int = 64,
     seed: int = 42,
+    vocabulary: DataFrame | None = None,
 ) -> FittedModel:
     """Log-loss gradient boosting of shallow regression trees."""
     data = train.withColumn("_label", F.col(label).cast("double"))
@@ -239,7 +248,7 @@ def fit_gradient_boosting(
         maxBins=max_bins,
         seed=seed,
     )
-    return FittedModel(Pipeline(stages=encoding_stages(data, spec) + [gbt]).fit(data), spec)
+    return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [gbt]).fit(data), spec)
 
 
 def gaussian_nb_scores(
@@ -296,6 +305,7 @@ def fit_logistic_grouped(
     C: float = 1.0,
     max_iter: int = 500,
     tol: float = 1e-10,
+    vocabulary: DataFrame | None = None,
 ) -> FittedModel:
     """The same optimum as :func:`fit_logistic`, fitted on identical rows collapsed into weights.
 
@@ -327,5 +337,5 @@ def fit_logistic_grouped(
         tol=tol,
         family="binomial",
     )
-    stages = encoding_stages(data, spec) + [lr]
+    stages = encoding_stages(data, spec, vocabulary=vocabulary) + [lr]
     return FittedModel(Pipeline(stages=stages).fit(data), spec)

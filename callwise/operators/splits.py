@@ -100,6 +100,7 @@ def permute_columns(
         base.select(*group_cols, key, "_value").withColumn("_h", seeded_hash(key, seed, "donate")),
         group_cols,
         [F.col("_h"), F.col(key)],
+        F.col("_h"),
         rank_col="_rank",
     ).select(*group_cols, "_rank", F.col("_value").alias("permuted"))
     return receivers.join(donors, on=[*group_cols, "_rank"], how="inner").drop("_rank", "_value")

@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "callwise") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "callwise", driver_memory: str = "16g"
+) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, UI off."""
     return (
         SparkSession.builder.master(master)
@@ -20,6 +22,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
 
