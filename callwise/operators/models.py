@@ -4,7 +4,7 @@ Categorical inputs are one-hot encoded with one slot per training level in code-
 order (none dropped; unseen levels and nulls encode as all zeros). Numeric inputs enter
 raw or standardised by the training mean and population deviation. Logistic models
 minimise the (weighted) sum of log-losses plus ||w||^2 / (2C) with an unpenalised
-intercept; MLlib averages the loss, so its ``regParam`` is 1 / (C * sum of weights).
+intercept; they are fitted by distributed Newton iterations (``newton``). Tree models use MLlib.
 """
 
 from __future__ import annotations
@@ -12,20 +12,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwise.functions.scalars import attach_row
 from callwise.operators.features import scaling_stats
+from callwise.operators.newton import fit_logistic_newton
 
 
 def balanced_weight_map(df: DataFrame, label: str = "label") -> dict[int, float]:
@@ -111,15 +109,30 @@ def slot_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:
 
 @dataclass
 class FittedModel:
-    """A fitted pipeline with the spec that built it."""
+    """A fitted encoding pipeline plus either an MLlib estimator stage or linear coefficients."""
 
     pipeline: PipelineModel
     spec: FeatureSpec
+    intercept: float | None = None
+    coef: np.ndarray | None = None
+    iterations: int = 0
+
+    @property
+    def is_linear(self) -> bool:
+        return self.coef is not None
 
     def score(self, df: DataFrame, prob_col: str = "prob") -> DataFrame:
         """Append P(label = 1) as ``prob_col``; encoding columns are dropped again."""
         out = self.pipeline.transform(df)
-        out = out.withColumn(prob_col, vector_to_array(F.col("probability")).getItem(1))
+        if self.is_linear:
+            coefs = F.array(*[F.lit(float(c)) for c in self.coef])
+            dot = F.aggregate(
+                F.zip_with(vector_to_array(F.col("features")), coefs, lambda x, c: x * c), F.lit(0.0), lambda a, v: a + v
+            )
+            z = F.lit(float(self.intercept)) + dot
+            out = out.withColumn(prob_col, F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
+        else:
+            out = out.withColumn(prob_col, vector_to_array(F.col("probability")).getItem(1))
         drop = [c for c in out.columns if c.startswith(("_num_", "_idx_", "_ohe_"))]
         return out.drop(*drop, "features", "rawPrediction", "probability", "prediction")
 
@@ -127,20 +140,35 @@ class FittedModel:
     def estimator_model(self):
         return self.pipeline.stages[-1]
 
+    def slot_names(self) -> list[str]:
+        return slot_names(self.pipeline, self.spec)
+
     def terms(self) -> list[tuple[str, float]]:
         """('intercept', b0) then one (slot name, coefficient) per slot, for linear models."""
-        lr = self.estimator_model
-        names = slot_names(self.pipeline, self.spec)
-        return [("intercept", float(lr.intercept))] + [
-            (n, float(v)) for n, v in zip(names, lr.coefficients.toArray())
-        ]
+        return [("intercept", float(self.intercept))] + [(n, float(v)) for n, v in zip(self.slot_names(), self.coef)]
 
     def importances(self) -> list[tuple[str, float]]:
-        names = slot_names(self.pipeline, self.spec)
-        return list(zip(names, [float(v) for v in self.estimator_model.featureImportances.toArray()]))
+        return list(zip(self.slot_names(), [float(v) for v in self.estimator_model.featureImportances.toArray()]))
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        """Write the encoding pipeline (and estimator) and, for linear models, the coefficients."""
+        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        if self.is_linear:
+            spark = SparkSession.getActiveSession()
+            rows = [(t, c) for t, c in self.terms()]
+            spark.createDataFrame(rows, "term string, coefficient double").coalesce(1).write.mode("overwrite").parquet(
+                f"{path}/coefficients"
+            )
+
+
+def _encoded_for_fit(data: DataFrame, spec: FeatureSpec, vocabulary: DataFrame | None):
+    enc = Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary)).fit(data)
+    encoded = enc.transform(data).select(
+        vector_to_array(F.col("features")).alias("_x"), F.col("_label").alias("_y"), F.col("_weight").alias("_w")
+    )
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    n_features = len(slot_names(enc, spec))
+    return enc, encoded, n_features
 
 
 def fit_logistic(
@@ -149,28 +177,56 @@ def fit_logistic(
     label: str = "label",
     class_weight: str | dict[int, float] | None = None,
     C: float = 1.0,
-    max_iter: int = 500,
-    tol: float = 1e-10,
     vocabulary: DataFrame | None = None,
+    tol: float = 1e-9,
 ) -> FittedModel:
-    """L2 logistic regression, unpenalised intercept, minimising sum(w * logloss) + ||beta||^2 / (2C)."""
+    """L2 logistic regression, unpenalised intercept, minimising sum(w * logloss) + ||beta||^2 / (2C).
+
+    The encoding is fitted with MLlib; the coefficients come from distributed Newton
+    iterations over the encoded rows (persisted once for all passes).
+    """
     weights = balanced_weight_map(train, label) if class_weight == "balanced" else class_weight
     data = train.withColumn("_weight", weight_column(weights, label)).withColumn("_label", F.col(label).cast("double"))
-    sum_w = float(data.agg(F.sum("_weight")).first()[0] or 1.0)
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="_label",
-        weightCol="_weight",
-        regParam=1.0 / (C * sum_w),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
+    enc, encoded, d = _encoded_for_fit(data, spec, vocabulary)
+    try:
+        b0, b, it = fit_logistic_newton(encoded, "_x", "_y", d, weight="_w", l2=1.0 / C, tol=tol)
+    finally:
+        encoded.unpersist()
+    return FittedModel(enc, spec, intercept=b0, coef=b, iterations=it)
+
+
+def fit_logistic_grouped(
+    train: DataFrame,
+    spec: FeatureSpec,
+    label: str = "label",
+    class_weight: str | dict[int, float] | None = None,
+    C: float = 1.0,
+    vocabulary: DataFrame | None = None,
+    tol: float = 1e-9,
+) -> FittedModel:
+    """The same optimum as :func:`fit_logistic`, fitted on identical rows collapsed into weights.
+
+    For inputs with few distinct combinations (a call count alone) the training table
+    shrinks to one row per (inputs, label) before the iterative fit, so each pass reads
+    a handful of rows instead of the whole table.
+    """
+    cols = list(spec.categorical) + list(spec.numeric)
+    grouped = train.groupBy(*cols, label).agg(F.count(F.lit(1)).cast("double").alias("_count"))
+    if class_weight == "balanced":
+        per_class = {int(r[0]): float(r[1]) for r in grouped.groupBy(label).agg(F.sum("_count")).collect()}
+        n = sum(per_class.values())
+        weights = {c: n / (2.0 * k) for c, k in per_class.items()}
+    else:
+        weights = class_weight
+    data = grouped.withColumn("_weight", F.col("_count") * weight_column(weights, label)).withColumn(
+        "_label", F.col(label).cast("double")
     )
-    stages = encoding_stages(data, spec, vocabulary=vocabulary) + [lr]
-    return FittedModel(Pipeline(stages=stages).fit(data), spec)
+    enc, encoded, d = _encoded_for_fit(data, spec, vocabulary)
+    try:
+        b0, b, it = fit_logistic_newton(encoded, "_x", "_y", d, weight="_w", l2=1.0 / C, tol=tol)
+    finally:
+        encoded.unpersist()
+    return FittedModel(enc, spec, intercept=b0, coef=b, iterations=it)
 
 
 def fit_decision_tree(
@@ -296,46 +352,3 @@ def gaussian_nb_scores(
     prob = F.lit(1.0) / (F.lit(1.0) + F.exp(l0 - l1))
     return scored.select(*test.columns, prob.alias(prob_col))
 
-
-def fit_logistic_grouped(
-    train: DataFrame,
-    spec: FeatureSpec,
-    label: str = "label",
-    class_weight: str | dict[int, float] | None = None,
-    C: float = 1.0,
-    max_iter: int = 500,
-    tol: float = 1e-10,
-    vocabulary: DataFrame | None = None,
-) -> FittedModel:
-    """The same optimum as :func:`fit_logistic`, fitted on identical rows collapsed into weights.
-
-    For inputs with few distinct combinations (a call count alone) the training table
-    shrinks to one row per (inputs, label) before the iterative fit, so each optimiser
-    pass reads a handful of rows instead of the whole table.
-    """
-    cols = list(spec.categorical) + list(spec.numeric)
-    grouped = train.groupBy(*cols, label).agg(F.count(F.lit(1)).cast("double").alias("_count"))
-    if class_weight == "balanced":
-        per_class = {int(r[0]): float(r[1]) for r in grouped.groupBy(label).agg(F.sum("_count")).collect()}
-        n = sum(per_class.values())
-        weights = {c: n / (2.0 * k) for c, k in per_class.items()}
-    else:
-        weights = class_weight
-    data = grouped.withColumn("_weight", F.col("_count") * weight_column(weights, label)).withColumn(
-        "_label", F.col(label).cast("double")
-    )
-    sum_w = float(data.agg(F.sum("_weight")).first()[0] or 1.0)
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="_label",
-        weightCol="_weight",
-        regParam=1.0 / (C * sum_w),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-        family="binomial",
-    )
-    stages = encoding_stages(data, spec, vocabulary=vocabulary) + [lr]
-    return FittedModel(Pipeline(stages=stages).fit(data), spec)

@@ -16,8 +16,8 @@ from callwise.functions.ranking import global_rank
 from callwise.functions.scalars import attach_row
 
 
-def seeded_hash(key: str, seed: int, salt: str = "") -> F.Column:
-    return F.xxhash64(F.col(key), F.lit(int(seed)), F.lit(salt))
+def seeded_hash(key: str, seed: int, salt: str = "", extra: list[str] | None = None) -> F.Column:
+    return F.xxhash64(F.col(key), F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in (extra or [])])
 
 
 def random_split(df: DataFrame, key: str = "contact_id", test_size: float = 0.2, seed: int = 42) -> DataFrame:
@@ -94,10 +94,10 @@ def permute_columns(
     group_cols = list(group_cols or [])
     base = df.withColumn("_value", value)
     receivers = global_rank(
-        base.withColumn("_h", seeded_hash(key, seed, "receive")), group_cols, [F.col("_h"), F.col(key)], F.col("_h"), rank_col="_rank"
+        base.withColumn("_h", seeded_hash(key, seed, "receive", group_cols)), group_cols, [F.col("_h"), F.col(key)], F.col("_h"), rank_col="_rank"
     ).drop("_h")
     donors = global_rank(
-        base.select(*group_cols, key, "_value").withColumn("_h", seeded_hash(key, seed, "donate")),
+        base.select(*group_cols, key, "_value").withColumn("_h", seeded_hash(key, seed, "donate", group_cols)),
         group_cols,
         [F.col("_h"), F.col(key)],
         F.col("_h"),
