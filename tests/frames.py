@@ -21,6 +21,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     return v
 
 
