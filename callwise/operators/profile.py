@@ -297,18 +297,31 @@ def approx_quantile_table(
     return agg.select(F.inline(rows))
 
 
+def pearson(a: F.Column, b: F.Column) -> F.Column:
+    """Pearson r over rows where both are present; null when either side has zero variance there.
+
+    Written as a guarded ratio of population moments, since a plain ``corr`` divides by zero
+    under ANSI mode when a column is constant.
+    """
+    a2 = F.when(b.isNotNull(), a.cast("double"))
+    b2 = F.when(a.isNotNull(), b.cast("double"))
+    den = F.sqrt(F.var_pop(a2) * F.var_pop(b2))
+    r = F.try_divide(F.covar_pop(a2, b2), F.when(den > 0, den))
+    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+
+
 def target_correlation(df: DataFrame, cols: Sequence[str], label: str = "label") -> DataFrame:
     """Pearson r of each column with the label over rows where the column is present, ranked by |r|."""
     agg = df.agg(
         *[F.count(c).alias(f"_n_{i}") for i, c in enumerate(cols)],
-        *[F.corr(F.col(c).cast("double"), F.col(label).cast("double")).alias(f"_r_{i}") for i, c in enumerate(cols)],
+        *[pearson(F.col(c), F.col(label)).alias(f"_r_{i}") for i, c in enumerate(cols)],
     )
     rows = F.array(
         *[
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.col(f"_n_{i}").cast("bigint").alias("n"),
-                F.nanvl(F.col(f"_r_{i}"), F.lit(None).cast("double")).alias("r"),
+                F.col(f"_r_{i}").alias("r"),
             )
             for i, c in enumerate(cols)
         ]
@@ -328,7 +341,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             if i == j:
                 r = F.when(F.var_pop(F.col(a).cast("double")) > 0, F.lit(1.0))
             else:
-                r = F.nanvl(F.corr(F.col(a).cast("double"), F.col(b).cast("double")), F.lit(None).cast("double"))
+                r = pearson(F.col(a), F.col(b))
             exprs.append(r.alias(f"_r_{i}_{j}"))
     agg = df.agg(*exprs)
     rows = F.array(
