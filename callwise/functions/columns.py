@@ -55,3 +55,39 @@ def number_text(c: Column) -> Column:
 def strip_spaces(c: Column) -> Column:
     """The text without surrounding white space."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+
+def float_text(v: Column) -> Column:
+    """A double written the way Python writes floats (shortest round-trip digits).
+
+    Spark already writes the shortest digits but switches to exponent form outside
+    [1e-3, 1e7); Python does so outside [1e-4, 1e16) and writes exponents as 'e-05'.
+    The exponent forms are rewritten accordingly; NaN and infinities become 'nan', 'inf'.
+    """
+    s = v.cast("string")
+    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign = F.regexp_extract(s, pattern, 1)
+    lead = F.regexp_extract(s, pattern, 2)
+    frac_raw = F.regexp_extract(s, pattern, 3)
+    frac = F.when(frac_raw == "0", F.lit("")).otherwise(frac_raw)
+    exp = F.regexp_extract(s, pattern, 4).try_cast("int")
+    digits = F.concat(lead, frac)
+    big = F.when(
+        F.length(frac) <= exp, F.concat(sign, F.rpad(digits, exp + 1, "0"), F.lit(".0"))
+    ).otherwise(
+        F.concat(sign, F.substr(digits, F.lit(1), exp + 1), F.lit("."), F.substr(digits, exp + 2, F.length(digits)))
+    )
+    small = F.concat(sign, F.lit("0.000"), digits)
+    exp_text = F.concat(F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")), F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    scientific = F.concat(sign, lead, F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)), F.lit("e"), exp_text)
+    return (
+        F.when(v.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(v), F.lit("nan"))
+        .when(v == F.lit(float("inf")), F.lit("inf"))
+        .when(v == F.lit(float("-inf")), F.lit("-inf"))
+        .when(exp.isNull(), s)
+        .when((exp >= 7) & (exp <= 15), big)
+        .when(exp == -4, small)
+        .otherwise(scientific)
+    )

@@ -260,11 +260,16 @@ def fit_random_forest(
     n_trees: int = 200,
     max_depth: int = 12,
     min_leaf: int = 1,
-    max_bins: int = 64,
+    max_bins: int = 32,
     seed: int = 42,
     vocabulary: DataFrame | None = None,
+    max_memory_mb: int = 2048,
 ) -> FittedModel:
-    """Bootstrapped forest with the square root of the slot count tried per split."""
+    """Bootstrapped forest with the square root of the slot count tried per split.
+
+    Trees grow level by level over the whole forest; a larger node-statistics budget lets
+    one pass over the data split more nodes, and cached node ids avoid re-walking trees.
+    """
     data = train.withColumn("_label", F.col(label).cast("double"))
     forest = RandomForestClassifier(
         featuresCol="features",
@@ -277,6 +282,8 @@ def fit_random_forest(
         bootstrap=True,
         impurity="gini",
         seed=seed,
+        maxMemoryInMB=max_memory_mb,
+        cacheNodeIds=True,
     )
     return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [forest]).fit(data), spec)
 

@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 
 from callwise.functions.columns import label_from
 from callwise.presets import MODEL_INPUTS
-from callwise.sources.contacts import curated_contacts
+from callwise.sources.contacts import CONTACT_LOG_SCHEMA, curated_contacts, read_curated
 from callwise.sources.tables import read_table
 
 
+# Session setting naming a curated table written by the ingest job; when set, jobs read it
+# instead of curating the raw log again.
+CURATED_TABLE_CONF = "callwise.curated.path"
+
+
 def curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curated contacts: per contact_id the stored row with the greatest loaded_at."""
+    """Curated contacts: per contact_id the stored row with the greatest loaded_at.
+
+    Reads the durable curated table when the session names one, else curates the raw log.
+    """
+    path = spark.conf.get(CURATED_TABLE_CONF, None)
+    if path:
+        return read_curated(spark, path).select(*CONTACT_LOG_SCHEMA.fieldNames())
     return curated_contacts(spark, data_dir)
 
 
@@ -30,8 +41,12 @@ def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logged_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged model scores, one row per (contact_id, model), without labels."""
-    return read_table(spark, data_dir, "model_scores").dropDuplicates(["contact_id", "model"])
+    """Logged model scores, one row per (contact_id, model), without labels.
+
+    Hashing on contact_id first lets the de-duplication and the later join on contact_id
+    share one shuffle (repeats are rare, so little is lost by not combining them map-side).
+    """
+    return read_table(spark, data_dir, "model_scores").repartition("contact_id").dropDuplicates(["contact_id", "model"])
 
 
 def scored_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,7 +195,7 @@ def gaussian_nb_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each encoded slot from a 200-tree random forest."""
     frame = _complete(model_frame(spark, data_dir), MODEL_INPUTS)
-    model = M.fit_random_forest(frame, ALL19, n_trees=200, vocabulary=model_frame(spark, data_dir))
+    model = M.fit_random_forest(frame, ALL19, n_trees=200, min_leaf=5, vocabulary=model_frame(spark, data_dir))
     return _ranked_importances(spark, model.importances())
 
 
