@@ -63,8 +63,15 @@ def permute_column(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Session setting naming a stored copy of the split model frame, shared by the jobs of one run.
+SPLIT_TABLE_CONF = "callwise.split.path"
+
+
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model frame with the seeded stratified ``split`` column."""
+    """The model frame with the seeded stratified ``split`` column (a stored copy when the session names one)."""
+    path = spark.conf.get(SPLIT_TABLE_CONF, None)
+    if path:
+        return spark.read.parquet(path)
     return S.stratified_split(model_frame(spark, data_dir), test_size=0.2, seed=SEED)
 
 

@@ -58,9 +58,10 @@ def permutation_importance_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def top_feature_segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_feature_segment_lift(spark: SparkSession, data_dir: str, importance_table: DataFrame | None = None) -> DataFrame:
     """Segment lift for the values of the six inputs with the highest positive permutation importance."""
-    top = [r["feature"] for r in X.rollup_importance(permutation_importance(spark, data_dir), 6).collect()]
+    importance = importance_table if importance_table is not None else permutation_importance(spark, data_dir)
+    top = [r["feature"] for r in X.rollup_importance(importance, 6).collect()]
     if not top:
         return spark.createDataFrame([], "feature string, value string, row_count bigint, conversion double, lift double")
     return P.segment_lift(labelled(spark, data_dir), top, min_count=80)
@@ -72,10 +73,13 @@ def _test_auc(model, test) -> DataFrame:
     )
 
 
-def select_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_source_columns(spark: SparkSession, data_dir: str, importance_table: DataFrame | None = None) -> DataFrame:
     """Top 60 boosting slots mapped to source columns, poutcome appended, first 10 kept, logistic refit."""
-    model, _ = MD.boosting_model(spark, data_dir)
-    ranked = sorted(model.importances(), key=lambda t: (-t[1], t[0]))[:60]
+    if importance_table is not None:
+        ranked = [(r["name"], r["importance"]) for r in importance_table.orderBy("rank").limit(60).collect()]
+    else:
+        model, _ = MD.boosting_model(spark, data_dir)
+        ranked = sorted(model.importances(), key=lambda t: (-t[1], t[0]))[:60]
     slots = {r["name"]: r["source_column"] for r in MD.feature_slot_names(spark, data_dir).collect()}
     columns: list[str] = []
     for name, _ in ranked:
@@ -94,9 +98,10 @@ def select_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_K = [5, 8, 12, 15, 19]
 
 
-def top_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_k_sweep(spark: SparkSession, data_dir: str, ranking_table: DataFrame | None = None) -> DataFrame:
     """Holdout AUC of balanced logistic fits on the top k inputs of the AUC permutation ranking."""
-    ranking = [r["column_name"] for r in permutation_importance_auc(spark, data_dir).orderBy("rank").collect()]
+    ranked = ranking_table if ranking_table is not None else permutation_importance_auc(spark, data_dir)
+    ranking = [r["column_name"] for r in ranked.orderBy("rank").collect()]
     train, test = _holdout(spark, data_dir)
     ks = sorted({min(k, len(ranking)) for k in TOP_K})
     out = None
@@ -110,9 +115,9 @@ def top_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def refit_best_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def refit_best_k(spark: SparkSession, data_dir: str, sweep_table: DataFrame | None = None) -> DataFrame:
     """Refit at the best k of the sweep: holdout AUC, confusion counts and metrics at 0.5."""
-    sweep = top_k_sweep(spark, data_dir).collect()
+    sweep = (sweep_table if sweep_table is not None else top_k_sweep(spark, data_dir)).collect()
     best = sorted(sweep, key=lambda r: (-(r["test_auc"] if r["test_auc"] is not None else -1), r["k"]))[0]
     cols = list(best["columns_used"])
     train, test = _holdout(spark, data_dir)

@@ -8,26 +8,54 @@ study, table name, path and row count.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from callwise.plans import calls, modeling, profile, scores, selection
+from callwise.plans.curation import ingest
+from callwise.plans.inputs import CURATED_TABLE_CONF
 from callwise.session import scratch_path
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 
 def write_report(spark: SparkSession, study: str, data_dir: str, jobs: dict[str, Job], out_dir: str | None = None) -> DataFrame:
-    """Run each job, write its table under ``out_dir/<name>`` and return the index of the set."""
+    """Run each job, write its table under ``out_dir/<name>`` and return the index of the set.
+
+    The curated contacts and the split model frame are written once at the start and every
+    job of the study reads those copies instead of curating and splitting again.
+    """
     root = out_dir or scratch_path(spark, study)
     index = []
-    for name, job in jobs.items():
-        path = f"{root}/{name}"
-        job(spark, data_dir).write.mode("overwrite").parquet(path)
-        index.append((study, name, path, spark.read.parquet(path).count()))
+    with shared_inputs(spark, data_dir, root):
+        for name, job in jobs.items():
+            path = f"{root}/{name}"
+            job(spark, data_dir).write.mode("overwrite").parquet(path)
+            index.append((study, name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "study string, table_name string, path string, row_count bigint")
 
 
+@contextmanager
+def shared_inputs(spark: SparkSession, data_dir: str, root: str):
+    """Write the curated contacts and the split frame under ``root`` and point the session at them."""
+    previous = {k: spark.conf.get(k, None) for k in (CURATED_TABLE_CONF, modeling.SPLIT_TABLE_CONF)}
+    curated_path = f"{root}/_curated_contacts"
+    split_path = f"{root}/_split_model_frame"
+    ingest(spark, data_dir, curated_path)
+    spark.conf.set(CURATED_TABLE_CONF, curated_path)
+    modeling.split_frame(spark, data_dir).write.mode("overwrite").parquet(split_path)
+    spark.conf.set(modeling.SPLIT_TABLE_CONF, split_path)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 PROFILE_TABLES: dict[str, Job] = {
     "table_overview": profile.table_overview,
     "class_distribution": profile.class_distribution,
@@ -76,14 +104,6 @@ FEATURE_SELECTION_TABLES: dict[str, Job] = {
     "select_source_columns": selection.select_source_columns,
 }
 
-FEATURE_COMBO_TABLES: dict[str, Job] = {
-    "permutation_importance": selection.permutation_importance,
-    "top_feature_segment_lift": selection.top_feature_segment_lift,
-    "permutation_importance_auc": selection.permutation_importance_auc,
-    "top_k_sweep": selection.top_k_sweep,
-    "refit_best_k": selection.refit_best_k,
-    "class_weight_sweep": modeling.class_weight_sweep,
-}
 
 
 def profile_contacts_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -105,10 +125,34 @@ def high_response_study(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def feature_selection_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Correlation, information, PCA, forest importance, elimination, set and model comparison, boosting choice."""
-    return write_report(spark, "feature_selection_study", data_dir, FEATURE_SELECTION_TABLES, out_dir)
+    """Correlation, information, PCA, forest importance, elimination, set and model comparison, boosting choice.
+
+    The column choice reads the stored boosting importances instead of refitting the boosting model.
+    """
+    root = out_dir or scratch_path(spark, "feature_selection_study")
+    jobs = dict(FEATURE_SELECTION_TABLES)
+    jobs["select_source_columns"] = lambda s, d: selection.select_source_columns(
+        s, d, s.read.parquet(f"{root}/boosting_importance")
+    )
+    return write_report(spark, "feature_selection_study", data_dir, jobs, root)
 
 
 def feature_combo_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Permutation importances, rolled-up segment lift, top-k sweep, best-k refit and class-weight sweep."""
-    return write_report(spark, "feature_combo_study", data_dir, FEATURE_COMBO_TABLES, out_dir)
+    """Permutation importances, rolled-up segment lift, top-k sweep, best-k refit and class-weight sweep.
+
+    Each step reads the stored table of the step it depends on rather than recomputing it.
+    """
+    root = out_dir or scratch_path(spark, "feature_combo_study")
+
+    def stored(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/{name}")
+
+    jobs: dict[str, Job] = {
+        "permutation_importance": selection.permutation_importance,
+        "top_feature_segment_lift": lambda s, d: selection.top_feature_segment_lift(s, d, stored("permutation_importance")),
+        "permutation_importance_auc": selection.permutation_importance_auc,
+        "top_k_sweep": lambda s, d: selection.top_k_sweep(s, d, stored("permutation_importance_auc")),
+        "refit_best_k": lambda s, d: selection.refit_best_k(s, d, stored("top_k_sweep")),
+        "class_weight_sweep": modeling.class_weight_sweep,
+    }
+    return write_report(spark, "feature_combo_study", data_dir, jobs, root)

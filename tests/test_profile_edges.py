@@ -63,3 +63,30 @@ def test_correlation_matrix_is_symmetric_with_unit_diagonal(spark):
     assert m[("a", "a")] == 1.0 and m[("c", "c")] is None
     assert math.isclose(m[("a", "b")], m[("b", "a")])
     assert math.isclose(m[("a", "b")], np.corrcoef(x, [r[1] for r in rows])[0, 1], rel_tol=1e-9)
+
+
+def test_float_text_matches_python(spark):
+    from callwise.functions.columns import float_text
+
+    vals = [17.0, -1.0, 2.7, 0.0001, 0.00025, 1e-5, 12345678.5, 1e7, 1e16, 4963.6, 0.001, float("nan"), float("inf"), 0.0]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    got = [r[0] for r in df.select(float_text(F.col("v"))).collect()]
+    assert got == [repr(v) for v in vals]
+
+
+def test_jobs_read_a_named_curated_table(spark, tmp_path):
+    from callwise.plans import calls, curation
+    from callwise.plans.inputs import CURATED_TABLE_CONF
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    expected = calls.response_curve(spark, folder).toPandas().sort_values("calls")
+    path = str(tmp_path / "curated")
+    counts = curation.ingest(spark, folder, path)
+    assert counts["rows_read"] - counts["repeats_dropped"] - counts["corrections_applied"] == counts["contacts"]
+    spark.conf.set(CURATED_TABLE_CONF, path)
+    try:
+        got = calls.response_curve(spark, folder).toPandas().sort_values("calls")
+    finally:
+        spark.conf.unset(CURATED_TABLE_CONF)
+    assert got.values.tolist() == expected.values.tolist()
