@@ -21,12 +21,17 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Most slices a sort is cut into; more would only lengthen the slice expression.
+MAX_SLICES = 256
+
+
 def slice_bounds(df: DataFrame, slice_key: Column, slices: int, accuracy: int = 10000) -> list:
     """Up to ``slices - 1`` ascending cut points of ``slice_key`` from a one-pass quantile sketch.
 
     They only balance the work; results never depend on them. They are collected once
     (a bounded list) so every later use of the slice number is a pure function of the row.
     """
+    slices = min(slices, MAX_SLICES)
     if slices <= 1:
         return []
     probs = [i / slices for i in range(1, slices)]
@@ -39,8 +44,10 @@ def slice_of(slice_key: Column, bounds: list) -> Column:
     """Number of cut points at or below the key: 0 .. len(bounds)."""
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
-    return F.size(F.filter(arr, lambda b: b <= slice_key))
+    total = F.lit(0)
+    for b in bounds:
+        total = total + F.when(slice_key >= F.lit(b), F.lit(1)).otherwise(F.lit(0))
+    return total
 
 
 def running_sums(

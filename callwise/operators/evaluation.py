@@ -242,12 +242,22 @@ def threshold_sweep(
 
 
 def call_list(df: DataFrame, group_cols: Sequence[str], key: str, score: str = "score") -> DataFrame:
-    """Every row ranked within its group by descending score, ties by ascending key; with cumulative share."""
+    """Every row ranked within its group by descending score, ties by ascending key; with cumulative share.
+
+    rank = rows of the group scoring higher (running sums over the distinct scores) + the
+    row's position among rows with the same score (ranked by key, sliced on the key), so a
+    score value shared by a large share of the rows is still spread over many tasks.
+    """
     group_cols = list(group_cols)
-    ranked = global_rank(
-        df, group_cols, [F.col(score).desc(), F.col(key).asc()], -F.col(score), rank_col="call_rank"
+    counts = df.groupBy(*group_cols, score).agg(F.count(F.lit(1)).alias("_n"))
+    above = running_sums(counts, group_cols, [F.col(score).desc()], ["_n"], -F.col(score)).select(
+        *group_cols, score, (F.col("_n_cum") - F.col("_n")).alias("_above")
+    )
+    within = global_rank(df, [*group_cols, score], [F.col(key).asc()], F.col(key), rank_col="_within")
+    sizes = counts.groupBy(*group_cols).agg(F.sum("_n").alias("_size"))
+    ranked = within.join(above, [*group_cols, score]).join(F.broadcast(sizes), group_cols)
+    return ranked.select(
+        *df.columns,
+        (F.col("_above") + F.col("_within")).cast("bigint").alias("call_rank"),
+        ((F.col("_above") + F.col("_within")) / F.col("_size")).alias("cum_share"),
     )
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    return ranked.join(F.broadcast(sizes), on=group_cols, how="inner").withColumn(
-        "cum_share", F.col("call_rank") / F.col("_size")
-    ).drop("_size")
