@@ -152,11 +152,11 @@ class FittedModel:
 
     def save(self, path: str) -> None:
         """Write the encoding pipeline (and estimator) and, for linear models, the coefficients."""
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
+        self.pipeline.write().save(f"{path}/pipeline")
         if self.is_linear:
             spark = SparkSession.getActiveSession()
             rows = [(t, c) for t, c in self.terms()]
-            spark.createDataFrame(rows, "term string, coefficient double").coalesce(1).write.mode("overwrite").parquet(
+            spark.createDataFrame(rows, "term string, coefficient double").coalesce(1).write.mode("errorifexists").parquet(
                 f"{path}/coefficients"
             )
 

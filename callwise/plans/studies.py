@@ -31,7 +31,7 @@ def write_report(spark: SparkSession, study: str, data_dir: str, jobs: dict[str,
     with shared_inputs(spark, data_dir, root):
         for name, job in jobs.items():
             path = f"{root}/{name}"
-            job(spark, data_dir).write.mode("overwrite").parquet(path)
+            job(spark, data_dir).write.mode("errorifexists").parquet(path)
             index.append((study, name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(index, "study string, table_name string, path string, row_count bigint")
 
@@ -44,7 +44,7 @@ def shared_inputs(spark: SparkSession, data_dir: str, root: str):
     split_path = f"{root}/_split_model_frame"
     ingest(spark, data_dir, curated_path)
     spark.conf.set(CURATED_TABLE_CONF, curated_path)
-    modeling.split_frame(spark, data_dir).write.mode("overwrite").parquet(split_path)
+    modeling.split_frame(spark, data_dir).write.mode("errorifexists").parquet(split_path)
     spark.conf.set(modeling.SPLIT_TABLE_CONF, split_path)
     try:
         yield

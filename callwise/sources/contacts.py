@@ -105,7 +105,7 @@ def write_curated(curated: DataFrame, path: str, buckets: int = 64) -> None:
     (
         curated.withColumn("bucket", F.pmod(F.xxhash64(CONTACT_KEY), F.lit(buckets)).cast("int"))
         .repartition("bucket")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(path)
     )

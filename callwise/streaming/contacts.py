@@ -4,9 +4,11 @@ Records arrive as files in a landing folder. A stateful operator keyed by contac
 keeps the current version of each contact in the checkpointed state store; a record
 with a later loaded_at retracts the previous version's contribution and adds its own,
 and exact repeats or older versions change nothing. The emitted change rows are summed
-per micro-batch and written to a change table partitioned by batch id, overwritten on
-replay, so a restart neither loses nor double counts. The current tables are sums over
-the change table, rewritten after every micro-batch.
+per micro-batch and appended to a change table with the micro-batch id; a batch replayed
+after a restart appends identical rows, which readers drop by (batch id, key), so a restart
+neither loses nor double counts and nothing written earlier is deleted. After every
+micro-batch the current tables are recomputed from the change table and appended as a
+snapshot tagged with the batch id; readers take the latest snapshot.
 """
 
 from __future__ import annotations
@@ -92,8 +94,9 @@ def campaign_conversion_from_changes(changes: DataFrame) -> DataFrame:
 def start_contact_tables(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_trigger: int = 1
 ):
-    """Start the stream; returns the running query. Tables under ``out_dir``:
-    ``changes`` (per batch id), ``response_curve`` and ``campaign_conversion``."""
+    """Start the stream; returns the running query. Tables under ``out_dir``: ``changes``
+    (per batch id), and snapshots of ``response_curve`` and ``campaign_conversion`` (read
+    them with :func:`latest_snapshot`)."""
     records = (
         spark.readStream.schema(CONTACT_LOG_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
@@ -103,16 +106,16 @@ def start_contact_tables(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         summed = batch.groupBy("campaign_id", "contact_month", "calls").agg(
             F.sum("d_rows").alias("d_rows"), F.sum("d_yes").alias("d_yes")
         )
-        summed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(
-            f"{out_dir}/changes"
-        )
-        all_changes = session.read.parquet(f"{out_dir}/changes")
-        response_curve_from_changes(all_changes).write.mode("overwrite").parquet(f"{out_dir}/response_curve")
-        campaign_conversion_from_changes(all_changes).write.mode("overwrite").parquet(f"{out_dir}/campaign_conversion")
+        summed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/changes")
+        all_changes = read_changes(session, out_dir)
+        for name, table in (
+            ("response_curve", response_curve_from_changes(all_changes)),
+            ("campaign_conversion", campaign_conversion_from_changes(all_changes)),
+        ):
+            table.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/{name}")
 
     return (
         changes.writeStream.outputMode("append")
@@ -122,6 +125,18 @@ def start_contact_tables(
     )
 
 
+def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The change table without rows a replayed micro-batch appended twice."""
+    return spark.read.parquet(f"{out_dir}/changes").dropDuplicates(["batch_id", "campaign_id", "contact_month", "calls"])
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the most recent snapshot of a table the stream keeps current."""
+    snaps = spark.read.parquet(path)
+    last = snaps.agg(F.max("batch_id").alias("batch_id"))
+    return snaps.join(last, "batch_id", "left_semi").drop("batch_id").dropDuplicates()
+
+
 def run_until_idle(query) -> None:
     """Process everything in the landing folder, then stop the query."""
     try:

@@ -2,8 +2,8 @@
 
 Each upload lands as its own file (a whole batch), and a micro-batch takes whole files,
 so every batch seen in a micro-batch is complete. Outputs are tables partitioned by
-batch_id and overwritten per batch, so a file delivered again after a restart replaces
-its own rows instead of adding to them, and the checkpoint keeps the files already read.
+the micro-batch id and only ever appended; a file delivered again after a restart appends
+identical rows, which readers drop by key, and the checkpoint keeps the files already read.
 """
 
 from __future__ import annotations
@@ -20,9 +20,17 @@ CATS = [c for c in MODEL_INPUTS if c in CATEGORICAL_INPUTS]
 NUMS = [c for c in MODEL_INPUTS if c in NUMERIC_INPUTS]
 
 
-def _write_by_batch(df: DataFrame, path: str) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy("batch_id").parquet(path)
+def _append(df: DataFrame, path: str, micro_batch: int) -> None:
+    df.withColumn("micro_batch", F.lit(micro_batch)).write.mode("append").parquet(path)
+
+
+# Key of each output table; rows repeated by a replayed micro-batch are dropped on it.
+OUTPUT_KEYS = {"errors": ["batch_id", "seq"], "gate": ["batch_id"], "scored": ["batch_id", "line_no"]}
+
+
+def read_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """One output table of the upload stream, each key once."""
+    return spark.read.parquet(f"{out_dir}/{name}").dropDuplicates(OUTPUT_KEYS[name]).drop("micro_batch")
 
 
 def start_prospect_stream(
@@ -57,15 +65,16 @@ def start_prospect_stream(
             F.least(F.col("error_count"), F.lit(SHOWN_ERRORS)).cast("int").alias("shown_errors"),
             ((F.col("error_count") == 0) & (F.col("line_count") > 0)).alias("accepted"),
         ).cache()
-        _write_by_batch(report, f"{out_dir}/errors")
-        _write_by_batch(gate, f"{out_dir}/gate")
+        _append(report, f"{out_dir}/errors", batch_id)
+        _append(gate, f"{out_dir}/gate", batch_id)
         if ensemble is not None:
             ok = lines.join(gate.where("accepted").select("batch_id"), "batch_id", "left_semi")
             filled = V.fill_defaults(ok, CATS, NUMS, ensemble.defaults, ensemble.call_default)
             scored = blend_decisions(ensemble.score(filled.join(presets, "batch_id")), F.col("preset"))
-            _write_by_batch(
+            _append(
                 scored.select("batch_id", "line_no", "recommended", "call_prob", "full_prob", "q2_prob", "combined_score"),
                 f"{out_dir}/scored",
+                batch_id,
             )
         for df in (lines, report, gate):
             df.unpersist()

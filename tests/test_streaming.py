@@ -7,7 +7,7 @@ import tempfile
 from callwise.operators import curve as C
 from callwise.sources.contacts import CONTACT_LOG_SCHEMA, latest_versions
 from callwise.functions.columns import label_from
-from callwise.streaming.contacts import run_until_idle, start_contact_tables
+from callwise.streaming.contacts import latest_snapshot, run_until_idle, start_contact_tables
 
 
 def contact_rows(n=300):
@@ -44,7 +44,7 @@ def test_stream_equals_batch_curve_across_restart(spark):
     for j, chunk in enumerate(chunks[2:], start=2):
         spark.createDataFrame(chunk, CONTACT_LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/s{j}")
     run_until_idle(start_contact_tables(spark, f"{landing}/s*/*.parquet", out, ckpt))
-    got = spark.read.parquet(f"{out}/response_curve").toPandas().sort_values("calls").reset_index(drop=True)
+    got = latest_snapshot(spark, f"{out}/response_curve").toPandas().sort_values("calls").reset_index(drop=True)
     curated = latest_versions(df).withColumn("label", label_from("y"))
     expect = C.response_curve(curated).toPandas().sort_values("calls").reset_index(drop=True)
     assert got[["calls", "total", "yes_count"]].values.tolist() == expect[["calls", "total", "yes_count"]].values.tolist()
