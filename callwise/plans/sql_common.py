@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the jobs (DuckDB dialect, tables as views)."""
+"""SQL fragments shared by the SQL statements of the jobs' results (DuckDB dialect, tables as views)."""
 
 # Curated contacts: per contact_id, the row with the greatest loaded_at.
 CURATED_CTE = """
