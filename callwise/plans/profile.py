@@ -289,6 +289,21 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.correlation_matrix(labelled(spark, data_dir), PROFILE_NUMERICS)
 
 
+def _pair_sql(a: str, b: str) -> str:
+    if a == b:
+        return f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN var_pop({a}) > 0 THEN 1.0 END AS r FROM curated"
+    return (
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, "
+        f"CASE WHEN var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+        f"THEN corr({a}, {b}) END AS r FROM curated"
+    )
+
+
+CORRELATION_MATRIX_SQL = f"""
+WITH {CURATED_CTE}
+""" + "\nUNION ALL ".join(_pair_sql(a, b) for a in PROFILE_NUMERICS for b in PROFILE_NUMERICS)
+
+
 def segment_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-value segments with at least 80 contacts: conversion and lift over the overall rate."""
     return P.segment_lift(labelled(spark, data_dir), LIFT_FEATURES, min_count=80)
