@@ -30,20 +30,23 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediates (``spark.checkpoint.dir``).
 
-    When the session names none (a local run or a test), a fresh folder is created and
-    registered as the checkpoint folder, so later calls agree.
+    When the session names none, a local run gets a fresh folder, registered as the checkpoint
+    folder so that later calls agree. On a cluster, where executors could not read such a folder,
+    this is an error.
     """
+    context = spark.sparkContext
+    current = context._jsc.sc().getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not current.isDefined():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get().rstrip("/")
-    local = tempfile.mkdtemp(prefix="callwise-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    if not current.isDefined():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="callwise-"))
+        current = context._jsc.sc().getCheckpointDir()
+    return current.get().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
