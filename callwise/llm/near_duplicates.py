@@ -126,15 +126,31 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(shared >= SIMILARITY * (F.size("own") + F.size("other") - shared)).select("a", "b")
 
 
-def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text", pivots: int = 2) -> DataFrame:
+def rare_shingle_pairs(left: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents in different components that can be similar enough, none left out.
+
+    Two sets with a Jaccard similarity of SIMILARITY share one of their rarest shingles, if each set looks at
+    all but that share of its own. Passages that very many documents have are not among the rarest, so they
+    bring no pairs."""
+    each = left.join(sets, "id").select("id", "component", F.explode("shingles").alias("g"))
+    often = each.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    ranked = each.join(often, "g").groupBy("id", "component").agg(F.array_sort(F.collect_list(F.struct("n", "g", "lo", "hi"))).alias("r"))
+    looked = F.size("r") - F.ceil(F.size("r") * F.lit(SIMILARITY)) + 1
+    rare = ranked.select("id", "component", F.inline(F.slice("r", F.lit(1), looked.cast("int")))).where("lo < hi").select("id", "component", "g")
+    other = rare.select(F.col("id").alias("p"), F.col("component").alias("pc"), "g")
+    met = rare.join(other, "g").where("component < pc")
+    return met.select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
+
+
+def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, class_id, n_links) for every id: the smallest id that near-duplicate links reach from it.
 
     Texts with equal word sequences are one class at once and only their smallest id goes on. In every
     bucket, documents are first compared with one pivot, so a large group costs as many comparisons as it
-    has members; only documents of a bucket that ``pivots`` such rounds leave in different classes are
-    then compared with each other. ``n_links`` counts the verified links of a class representative.
-    A text without words is a class of its own. Rows that share an id are one document; null ids are
-    left out."""
+    has members. Documents of a bucket that are then still in different classes are compared with all
+    others with which they share a rare shingle. ``n_links`` counts the verified links of a class
+    representative. A text without words is a class of its own. Rows that share an id are one document;
+    null ids are left out."""
     ids = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(ids.select("id", signature(F.col("text")).alias("s")).select("id", "s.*"), "signatures")
     least = signed.where("one is not null").groupBy("one", "two").agg(F.min("id").alias("rep"))
@@ -144,27 +160,18 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text
         .where("one is not null")
         .select("id", F.posexplode("bands").alias("band", "key"))
     )
-    shared = entries.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    entries = stored(entries.join(shared, ["band", "key"]).distinct(), "buckets")
+    pivot = entries.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", "band").alias("rank"), "id")).alias("p"))
+    entries = stored(entries.join(pivot.where("n > 1").select("band", "key", F.col("p.id").alias("p")), ["band", "key"]), "buckets")
     nodes = stored(entries.select("id").distinct(), "candidates")
     sets = stored(ids.join(nodes, "id", "left_semi").select("id", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"]), "shingles")
 
-    links = None
-    classed = entries.withColumn("component", F.col("id"))
-    for turn in range(pivots + 1):
-        if turn < pivots:
-            order = F.struct((F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))).alias("rank"), "id", "component")
-            pivot = classed.groupBy("band", "key").agg(F.min(order).alias("p")).select("band", "key", F.col("p.id").alias("p"), F.col("p.component").alias("pc"))
-            met = classed.join(pivot, ["band", "key"]).where("component <> pc")
-        else:
-            mixed = classed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-            left = classed.join(mixed.select("band", "key"), ["band", "key"])
-            met = left.join(left.select("band", "key", F.col("id").alias("p"), F.col("component").alias("pc")), ["band", "key"]).where("component < pc")
-        pairs = met.select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
-        found = stored(verified(pairs, sets), "links")
-        links = found if links is None else links.unionByName(found)
-        joined = stored(components(links), "components")
-        classed = entries.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = entries.where("id <> p").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
+    links = stored(verified(pairs, sets), "links")
+    classed = entries.join(stored(components(links), "components"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = classed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    left = stored(classed.join(mixed, ["band", "key"]).select("id", "component").distinct(), "undecided")
+    links = links.unionByName(stored(verified(rare_shingle_pairs(left, sets), sets), "links"))
+    joined = stored(components(links), "components")
     degree = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
     return (
         ids.select("id").distinct()
