@@ -15,9 +15,10 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -131,8 +132,10 @@ class FittedModel:
             )
             z = F.lit(float(self.intercept)) + dot
             out = out.withColumn(prob_col, F.lit(1.0) / (F.lit(1.0) + F.exp(-z)))
-        else:
+        elif "probability" in out.columns:
             out = out.withColumn(prob_col, vector_to_array(F.col("probability")).getItem(1))
+        else:
+            out = out.withColumn(prob_col, F.col("prediction"))
         drop = [c for c in out.columns if c.startswith(("_num_", "_idx_", "_ohe_"))]
         return out.drop(*drop, "features", "rawPrediction", "probability", "prediction")
 
@@ -239,15 +242,19 @@ def fit_decision_tree(
     seed: int = 42,
     vocabulary: DataFrame | None = None,
 ) -> FittedModel:
-    """Gini classification tree; a row's score is its leaf's share of label 1."""
+    """Gini classification tree; a row's score is its leaf's share of label 1.
+
+    On a 0/1 label the variance splits of a regression tree are the Gini splits. A classifier
+    would merge sibling leaves that predict the same class and lose their different shares.
+    """
     data = train.withColumn("_label", F.col(label).cast("double"))
-    tree = DecisionTreeClassifier(
+    tree = DecisionTreeRegressor(
         featuresCol="features",
         labelCol="_label",
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf,
         maxBins=max_bins,
-        impurity="gini",
+        impurity="variance",
         seed=seed,
     )
     return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [tree]).fit(data), spec)
@@ -258,9 +265,9 @@ def fit_random_forest(
     spec: FeatureSpec,
     label: str = "label",
     n_trees: int = 200,
-    max_depth: int = 12,
+    max_depth: int = 30,
     min_leaf: int = 1,
-    max_bins: int = 32,
+    max_bins: int = 64,
     seed: int = 42,
     vocabulary: DataFrame | None = None,
     max_memory_mb: int = 2048,
@@ -271,7 +278,7 @@ def fit_random_forest(
     one pass over the data split more nodes, and cached node ids avoid re-walking trees.
     """
     data = train.withColumn("_label", F.col(label).cast("double"))
-    forest = RandomForestClassifier(
+    forest = RandomForestRegressor(
         featuresCol="features",
         labelCol="_label",
         numTrees=n_trees,
@@ -280,7 +287,7 @@ def fit_random_forest(
         minInstancesPerNode=min_leaf,
         maxBins=max_bins,
         bootstrap=True,
-        impurity="gini",
+        impurity="variance",
         seed=seed,
         maxMemoryInMB=max_memory_mb,
         cacheNodeIds=True,

@@ -2,9 +2,7 @@
 
 Each iteration is one pass: every task turns its Arrow batches into the gradient and
 Hessian of its rows with NumPy, and the partial sums (one per task, (d+1)^2 numbers sent as raw bytes)
-are combined with a tree reduction. The gradient travels in double precision; the Hessian,
-which only steers the step and does not move the optimum, travels in single precision to
-halve the transfer. The driver only solves the (d+1) x (d+1) system.
+are combined with a tree reduction. The driver only solves the (d+1) x (d+1) system.
 Newton needs a handful of passes even for strongly collinear inputs, where first-order
 methods need hundreds.
 """
@@ -40,19 +38,19 @@ def _partials(df: DataFrame, features: str, label: str, weight: str | None, beta
             g += x1.T @ (w * (p - y))
             h += (x1 * (w * p * (1.0 - p))[:, None]).T @ x1
             loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-        yield pd.DataFrame({"g": [g.tobytes()], "h": [h.ravel().astype(np.float32).tobytes()], "loss": [loss]})
+        yield pd.DataFrame({"g": [g.tobytes()], "h": [h.ravel().tobytes()], "loss": [loss]})
 
     parts = df.mapInPandas(run, "g binary, h binary, loss double")
-    zero = (np.zeros(d1), np.zeros(d1 * d1, dtype=np.float32), 0.0)
+    zero = (np.zeros(d1), np.zeros(d1 * d1), 0.0)
 
     def seq(acc, row):
-        return (acc[0] + np.frombuffer(row["g"]), acc[1] + np.frombuffer(row["h"], dtype=np.float32), acc[2] + row["loss"])
+        return (acc[0] + np.frombuffer(row["g"]), acc[1] + np.frombuffer(row["h"]), acc[2] + row["loss"])
 
     def comb(a, b):
         return (a[0] + b[0], a[1] + b[1], a[2] + b[2])
 
     g, h, loss = parts.rdd.treeAggregate(zero, seq, comb, depth=2)
-    return g, h.astype(np.float64).reshape(d1, d1), loss
+    return g, h.reshape(d1, d1), loss
 
 
 def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str | None, beta: np.ndarray, remap: np.ndarray):
@@ -103,20 +101,20 @@ def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str |
             loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
         h2 = h.reshape(d1 + 1, d1 + 1)[:d1, :d1]
         yield pd.DataFrame(
-            {"g": [g[:d1].tobytes()], "h": [np.ascontiguousarray(h2).ravel().astype(np.float32).tobytes()], "loss": [loss]}
+            {"g": [g[:d1].tobytes()], "h": [np.ascontiguousarray(h2).tobytes()], "loss": [loss]}
         )
 
     parts = df.mapInPandas(run, "g binary, h binary, loss double")
-    zero = (np.zeros(d1), np.zeros(d1 * d1, dtype=np.float32), 0.0)
+    zero = (np.zeros(d1), np.zeros(d1 * d1), 0.0)
 
     def seq(acc, row):
-        return (acc[0] + np.frombuffer(row["g"]), acc[1] + np.frombuffer(row["h"], dtype=np.float32), acc[2] + row["loss"])
+        return (acc[0] + np.frombuffer(row["g"]), acc[1] + np.frombuffer(row["h"]), acc[2] + row["loss"])
 
     def comb(a, b):
         return (a[0] + b[0], a[1] + b[1], a[2] + b[2])
 
     g, h, loss = parts.rdd.treeAggregate(zero, seq, comb, depth=2)
-    return g, h.astype(np.float64).reshape(d1, d1), loss
+    return g, h.reshape(d1, d1), loss
 
 
 def fit_logistic_newton(
@@ -139,6 +137,9 @@ def fit_logistic_newton(
     (intercept, slopes, iterations). A step that raises the
     objective is halved until it does not. With ``indicator`` the column instead holds, per
     row, the array of slots whose 0/1 indicator is set.
+
+    Stops when the step is below ``tol`` or can lower the objective by no more than rounding
+    errors do; a fit that is not there after ``max_iter`` passes is an error.
     """
     d = len(cols) if cols is not None else n_features
     beta = np.zeros(d + 1) if init is None else np.asarray(init, dtype=float).copy()
@@ -171,6 +172,8 @@ def fit_logistic_newton(
             step = np.linalg.lstsq(h, g, rcond=None)[0]
         prev_obj, prev_beta = obj, beta
         beta = beta - step
-        if np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(beta)))):
+        if np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(beta)))) or float(g @ step) < 1e-14 * abs(obj):
             break
+    else:
+        raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
     return float(beta[0]), beta[1:], it

@@ -12,6 +12,7 @@ from callwise.operators import models as M
 from callwise.operators import splits as S
 from callwise.operators.knn import knn_scores
 from callwise.operators.selection import mutual_information, recursive_elimination
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -187,3 +188,11 @@ def test_forest_importances_sum_to_one(spark, planted):
     imp = dict(model.importances())
     assert math.isclose(sum(imp.values()), 1.0) and min(imp.values()) >= 0
     assert imp["x1"] > imp["x2"]
+
+
+def test_response_model_converges_and_tree_ranks(spark):
+    from callwise.plans import modeling
+
+    fitted = modeling.compare_models(spark, data_dir("sf0.01")).toPandas().set_index("model")
+    assert (fitted["auc"] > 0.58).all()
+    assert fitted.loc["tree", "auc"] > 0.62
