@@ -103,7 +103,7 @@ def overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
     ``n_hit`` counts the document's words inside any such run and ``item_ids`` are the items, as sorted
     strings. Rows that share a document id are searched as one document whose words stand side by side."""
     words = stored(item_terms(items, item_id, item_text), "item-terms")
-    vocabulary = stored(words.select("term").distinct().withColumn("t", F.monotonically_increasing_id().cast("int")), "vocabulary")
+    vocabulary = stored(words.select("term").distinct().withColumn("t", F.monotonically_increasing_id()), "vocabulary")
     numbered = stored(words.join(vocabulary, "term").select("item", "n", "at", "t"), "items")
     index = stored(build_index(docs, vocabulary, doc_id, text), "postings")
     runs = stored(starts_of_matches(index, numbered), "runs")
