@@ -92,7 +92,7 @@ def shingles(hashes: np.ndarray, owner: np.ndarray, size: int) -> tuple[np.ndarr
     place = np.arange(len(hashes)) - starts[owner]
     for i in range(size):
         here = np.zeros(len(hashes), dtype=np.uint64)
-        here[: len(hashes) - i] = hashes[i:]
+        here[: max(0, len(hashes) - i)] = hashes[i:]
         here[place + i >= counts[owner]] = 0
         out = mix(out * ODD + here)
     keep = (place + size <= counts[owner]) | ((place == 0) & (counts[owner] < size))

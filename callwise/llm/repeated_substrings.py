@@ -24,6 +24,8 @@ from callwise.sources.tables import read_table
 
 LENGTH = 100
 PART = LENGTH // 2
+#: Text per block; a task holds every repeating suffix of its block as a string of its own.
+SORTED_BYTES = 4 << 20
 
 
 def representatives(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -197,7 +199,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A byte goes if any LENGTH bytes around it also start earlier: in a text with a smaller id, or before in the
     same text. What repeats is judged on the whole texts, not on what is left of them. Null texts are empty;
     rows without an id are left out, and rows that share an id must be equal and lose the same bytes."""
-    texts, blocks = in_blocks(docs.where(F.col(doc_id).isNotNull()).withColumn(doc_id, F.col(doc_id).cast("long")), doc_id, text)
+    texts, blocks = in_blocks(docs.where(F.col(doc_id).isNotNull()).withColumn(doc_id, F.col(doc_id).cast("long")), doc_id, text, block_bytes=SORTED_BYTES)
     parts = stored(repeated_parts(texts, max(12, blocks)), "repeated-parts")
     found = stored(repeats(texts, parts, max(12, 2 * blocks)), "repeats")
 

@@ -19,13 +19,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 BLOCK_BYTES = 24 << 20
 
 
-def in_blocks(docs: DataFrame, doc_id: str, text: str, *more: Column) -> tuple[DataFrame, int]:
+def in_blocks(docs: DataFrame, doc_id: str, text: str, *more: Column, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """(id, text, ..., block) with a block number that deals out the texts evenly, and the number of blocks.
 
-    A block holds about BLOCK_BYTES of text, so that one task can hold it; null texts are empty."""
+    A block holds about ``block_bytes`` of text, so that one task can hold it; null texts are empty."""
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), *more)
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    blocks = size // block_bytes + 1
     return texts.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int")), blocks
 
 
