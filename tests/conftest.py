@@ -24,9 +24,7 @@ def spark():
     session = build_session("local[8]", shuffle_partitions=8, app_name="callwise-tests", driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="callwise-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callwise-tests-"))
     yield session
     session.stop()
 
