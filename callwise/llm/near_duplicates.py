@@ -9,6 +9,7 @@ on their whole shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 ARRIVALS = 16
+#: Ratio between neighbouring ranges of set sizes, and slack for rounding errors in their bounds.
+SIZE_STEP, ROUNDING = 1.05, 1e-9
 
 
 def text_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,25 +132,41 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def rare_shingle_pairs(left: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of documents in different components that can be similar enough, none left out.
 
-    Two sets with a Jaccard similarity of SIMILARITY share one of their rarest shingles, if each set looks at
-    all but that share of its own. Passages that very many documents have are not among the rarest, so they
-    bring no pairs."""
+    Two sets of sizes m and n with a Jaccard similarity s share at least t = s / (1 + s) * (m + n) shingles, so
+    the rarest shingle they share is among the m - t + 1 rarest of the one and the n - t + 1 rarest of the
+    other. As t depends on both sizes, each document is entered once for every range of sizes its partner can
+    have. Passages that very many documents have are not among the rarest, so they bring no pairs."""
     each = left.join(sets, "id").select("id", "component", F.explode("shingles").alias("g"))
     often = each.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     ranked = each.join(often, "g").groupBy("id", "component").agg(F.array_sort(F.collect_list(F.struct("n", "g", "lo", "hi"))).alias("r"))
-    looked = F.size("r") - F.ceil(F.size("r") * F.lit(SIMILARITY)) + 1
-    rare = ranked.select("id", "component", F.inline(F.slice("r", F.lit(1), looked.cast("int")))).where("lo < hi").select("id", "component", "g")
-    other = rare.select(F.col("id").alias("p"), F.col("component").alias("pc"), "g")
-    met = rare.join(other, "g").where("component < pc")
-    return met.select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
+
+    def size_range(size: Column) -> Column:
+        return F.floor(F.log(size) / math.log(SIZE_STEP)).cast("int")
+
+    size, part = F.col("size"), SIMILARITY / (1 + SIMILARITY)
+    ranked = ranked.select("id", "component", F.size("r").alias("size"), F.posexplode("r").alias("place", "s"))
+    shared = ranked.where("s.lo < s.hi").select("id", "component", "size", "place", "s.g", size_range(size).alias("own"))
+    partners = F.sequence(size_range(size * SIMILARITY * (1 - ROUNDING)), size_range(size / SIMILARITY * (1 + ROUNDING)))
+    least = F.pow(F.lit(SIZE_STEP), F.col("other")) * (1 - ROUNDING)
+    rare = shared.withColumn("other", F.explode(partners)).where(size - F.col("place") >= part * (size + least) * (1 - ROUNDING))
+    rare = rare.withColumn("small", F.least("own", "other")).withColumn("large", F.greatest("own", "other"))
+    key = ["g", "small", "large"]
+    apart = rare.groupBy(*key).agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select(*key)
+    rare = rare.join(apart, key)
+    other = rare.select(*key, *(F.col(c).alias(f"p_{c}") for c in ("id", "component", "size", "place", "own")))
+    rest = F.least(size - F.col("place"), F.col("p_size") - F.col("p_place"))
+    met = rare.join(other, key).where(
+        (F.col("component") < F.col("p_component")) & (F.col("other") == F.col("p_own")) & (rest >= part * (size + F.col("p_size")) * (1 - ROUNDING))
+    )
+    return met.select(F.least("id", "p_id").alias("a"), F.greatest("id", "p_id").alias("b")).distinct()
 
 
 def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, class_id, n_links) for every id: the smallest id that near-duplicate links reach from it.
 
     Texts with equal word sequences are one class at once and only their smallest id goes on. In every
-    bucket, documents are first compared with one pivot, so a large group costs as many comparisons as it
-    has members. Documents of a bucket that are then still in different classes are compared with all
+    bucket, documents are first compared with the one that meets the most others over all bands, which is near
+    the middle of its group; so a large group costs few comparisons more than it has members. Documents of a bucket that are then still in different classes are compared with all
     others with which they share a rare shingle. ``n_links`` counts the verified links of a class
     representative. A text without words is a class of its own. Rows that share an id are one document;
     null ids are left out."""
@@ -160,12 +179,15 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text: str = "text
         .where("one is not null")
         .select("id", F.posexplode("bands").alias("band", "key"))
     )
-    pivot = entries.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(F.xxhash64("id", "band").alias("rank"), "id")).alias("p"))
-    entries = stored(entries.join(pivot.where("n > 1").select("band", "key", F.col("p.id").alias("p")), ["band", "key"]), "buckets")
+    full = entries.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    entries = stored(entries.join(full, ["band", "key"]), "buckets")
+    met = entries.groupBy("id").agg(F.sum("n").alias("met"))
+    pivot = entries.join(met, "id").groupBy("band", "key").agg(F.max(F.struct("met", "id")).alias("p"))
     nodes = stored(entries.select("id").distinct(), "candidates")
     sets = stored(ids.join(nodes, "id", "left_semi").select("id", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["id"]), "shingles")
 
-    pairs = entries.where("id <> p").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
+    pairs = entries.join(pivot.select("band", "key", F.col("p.id").alias("p")), ["band", "key"])
+    pairs = pairs.where("id <> p").select(F.least("id", "p").alias("a"), F.greatest("id", "p").alias("b")).distinct()
     links = stored(verified(pairs, sets), "links")
     classed = entries.join(stored(components(links), "components"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = classed.groupBy("band", "key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
