@@ -43,13 +43,15 @@ def f1(precision: Column, recall: Column) -> Column:
     return ratio_or_zero(F.lit(2.0) * precision * recall, precision + recall)
 
 
-def number_text(c: Column) -> Column:
-    """Numbers in plain decimal text: integers without a point, doubles in shortest round-trip form.
+def utc_start(ts: Column, unit: str) -> Column:
+    """First instant of the UTC calendar ``unit`` ('month', 'quarter' ...) that holds ``ts``, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+    return F.timestamp_seconds(F.unix_date(F.trunc(day, unit)) * 86400)
 
-    Spark casts doubles to the shortest representation that reads back exactly but switches
-    to scientific notation outside [1e-3, 1e7); those are rewritten without exponent.
-    """
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(c.cast("string"))
+
+def yes_no_label(c: Column) -> Column:
+    """1 for exactly 'yes', 0 for exactly 'no', null for anything else."""
+    return F.when(c == "yes", 1).when(c == "no", 0).cast("int")
 
 
 def strip_spaces(c: Column) -> Column:

@@ -108,6 +108,9 @@ def slot_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:
     return names
 
 
+MODEL_SCHEMA = "categorical array<string>, numeric array<string>, scale_numeric boolean, intercept double, coef array<double>"
+
+
 @dataclass
 class FittedModel:
     """A fitted encoding pipeline plus either an MLlib estimator stage or linear coefficients."""
@@ -154,14 +157,19 @@ class FittedModel:
         return list(zip(self.slot_names(), [float(v) for v in self.estimator_model.featureImportances.toArray()]))
 
     def save(self, path: str) -> None:
-        """Write the encoding pipeline (and estimator) and, for linear models, the coefficients."""
+        """Write the encoding pipeline (and estimator), the inputs and, for linear models, the coefficients."""
         self.pipeline.write().save(f"{path}/pipeline")
-        if self.is_linear:
-            spark = SparkSession.getActiveSession()
-            rows = [(t, c) for t, c in self.terms()]
-            spark.createDataFrame(rows, "term string, coefficient double").coalesce(1).write.mode("errorifexists").parquet(
-                f"{path}/coefficients"
-            )
+        coef = None if self.coef is None else [float(c) for c in self.coef]
+        row = (self.spec.categorical, self.spec.numeric, self.spec.scale_numeric, self.intercept, coef)
+        SparkSession.getActiveSession().createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.parquet(f"{path}/model")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "FittedModel":
+        """The model that :meth:`save` wrote; it gives the same scores."""
+        row = spark.read.schema(MODEL_SCHEMA).parquet(f"{path}/model").first()
+        spec = FeatureSpec(list(row["categorical"]), list(row["numeric"]), row["scale_numeric"])
+        coef = None if row["coef"] is None else np.array(row["coef"])
+        return FittedModel(PipelineModel.load(f"{path}/pipeline"), spec, row["intercept"], coef)
 
 
 def _encoded_for_fit(data: DataFrame, spec: FeatureSpec, vocabulary: DataFrame | None):
@@ -241,14 +249,17 @@ def fit_decision_tree(
     max_bins: int = 128,
     seed: int = 42,
     vocabulary: DataFrame | None = None,
+    class_weight: str | dict[int, float] | None = None,
 ) -> FittedModel:
-    """Gini classification tree; a row's score is its leaf's share of label 1.
+    """Gini classification tree; a row's score is its leaf's share of the weight of label 1.
 
     On a 0/1 label the variance splits of a regression tree are the Gini splits. A classifier
     would merge sibling leaves that predict the same class and lose their different shares.
     """
-    data = train.withColumn("_label", F.col(label).cast("double"))
+    weights = balanced_weight_map(train, label) if class_weight == "balanced" else class_weight
+    data = train.withColumn("_label", F.col(label).cast("double")).withColumn("_weight", weight_column(weights, label))
     tree = DecisionTreeRegressor(
+        weightCol="_weight",
         featuresCol="features",
         labelCol="_label",
         maxDepth=max_depth,

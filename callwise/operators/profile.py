@@ -367,6 +367,23 @@ def segment_lift(df: DataFrame, features: Sequence[str], label: str = "label", m
     )
 
 
+def paired_lift(df: DataFrame, left: Sequence[str], right: Sequence[str], label: str = "label", min_count: int = 80) -> DataFrame:
+    """Conversion and lift of every pair of a ``left`` and a ``right`` column's values that ``min_count`` rows share.
+
+    Every row is stacked into one line per pair of columns; lines are counted before the shuffle, so a common
+    pair costs one row per task."""
+    cells = [
+        F.struct(F.lit(a).alias("a"), F.col(a).cast("string").alias("va"), F.lit(b).alias("b"), F.col(b).cast("string").alias("vb"))
+        for a in left
+        for b in right
+    ]
+    long = df.select(label, F.inline(F.array(*cells))).where(F.col("va").isNotNull() & F.col("vb").isNotNull())
+    pairs = long.groupBy("a", "va", "b", "vb").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("yes")).where(F.col("n") >= min_count)
+    base = df.agg(ratio(F.sum(label), F.count(F.lit(1))).alias("_base"))
+    rate = ratio(F.col("yes"), F.col("n"))
+    return attach_row(pairs, base).select("a", "va", "b", "vb", "n", rate.alias("rate"), ratio(rate, F.col("_base")).alias("lift"))
+
+
 def top_by(df: DataFrame, k: int, order_cols: Sequence[F.Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in the given order, numbered from 1 (a small result table)."""
     top = df.orderBy(*order_cols).limit(k)

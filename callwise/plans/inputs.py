@@ -14,17 +14,17 @@ from callwise.sources.contacts import CONTACT_LOG_SCHEMA, curated_contacts, read
 from callwise.sources.tables import read_table
 
 
-# Session setting naming a curated table written by the ingest job; when set, jobs read it
-# instead of curating the raw log again.
-CURATED_TABLE_CONF = "callwise.curated.path"
+def copy_setting(kind: str, data_dir: str) -> str:
+    """Name of the session setting that holds the path of a stored copy, 'curated' or 'split', made from ``data_dir``."""
+    return f"callwise.{kind}.{data_dir.rstrip('/')}"
 
 
 def curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated contacts: per contact_id the stored row with the greatest loaded_at.
 
-    Reads the durable curated table when the session names one, else curates the raw log.
+    Reads the durable curated table when the session names one for this folder, else curates the raw log.
     """
-    path = spark.conf.get(CURATED_TABLE_CONF, None)
+    path = spark.conf.get(copy_setting("curated", data_dir), None)
     if path:
         return read_curated(spark, path).select(*CONTACT_LOG_SCHEMA.fieldNames())
     return curated_contacts(spark, data_dir)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callwise.functions.columns import strip_spaces
+from callwise.functions.columns import strip_spaces, utc_start
 from callwise.functions.scalars import attach_row
 from callwise.operators import evaluation as E
 from callwise.operators import features as FE
 from callwise.operators import models as M
 from callwise.operators import splits as S
-from callwise.plans.inputs import model_frame
+from callwise.plans.inputs import copy_setting, curated, model_frame
 from callwise.presets import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS, TOP7
+from callwise.session import scratch_path
 from callwise.sources.tables import read_table
 
 SEED = 42
@@ -63,13 +67,9 @@ def permute_column(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Session setting naming a stored copy of the split model frame, shared by the jobs of one run.
-SPLIT_TABLE_CONF = "callwise.split.path"
-
-
 def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model frame with the seeded stratified ``split`` column (a stored copy when the session names one)."""
-    path = spark.conf.get(SPLIT_TABLE_CONF, None)
+    path = spark.conf.get(copy_setting("split", data_dir), None)
     if path:
         return spark.read.parquet(path)
     return S.stratified_split(model_frame(spark, data_dir), test_size=0.2, seed=SEED)
@@ -158,7 +158,10 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete(df: DataFrame, cols) -> DataFrame:
-    return df.where(FE.all_present(cols))
+    """Rows without a null or non-finite value in ``cols``."""
+    kinds = dict(df.dtypes)
+    finite = [F.abs(c) < float("inf") for c in cols if kinds[c] in ("double", "float")]
+    return df.where(reduce(and_, finite, FE.all_present(cols)))
 
 
 def fit_response_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +202,54 @@ def gaussian_nb_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prob_prediction(M.gaussian_nb_scores(train, test, TOP7))
 
 
+def _all19_split(spark: SparkSession, data_dir: str):
+    frame = _complete(split_frame(spark, data_dir), MODEL_INPUTS)
+    return frame.where(F.col("split") == "train"), frame.where(F.col("split") == "test")
+
+
+def decision_tree_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced tree on all 19 inputs, grown until 20 rows a leaf stop it; held-out leaf shares.
+
+    Depth ends at 30, MLlib's limit."""
+    train, test = _all19_split(spark, data_dir)
+    model = M.fit_decision_tree(train, ALL19, max_depth=30, min_leaf=20, max_bins=512, class_weight="balanced")
+    return _prob_prediction(model.score(test, "prob"))
+
+
+def gaussian_nb_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian naive Bayes on an indicator per level of the categorical inputs and the raw numeric ones."""
+    train, test = _all19_split(spark, data_dir)
+    levels = FE.category_levels(train, CATEGORICAL_INPUTS).select("column_name", "value").orderBy("column_name", "value").collect()
+    indicators = [(F.col(c) == v).cast("double").alias(f"_is_{i}") for i, (c, v) in enumerate(levels)]
+    names = [f"_is_{i}" for i in range(len(levels))] + list(NUMERIC_INPUTS)
+    return _prob_prediction(M.gaussian_nb_scores(train.select("*", *indicators), test.select("*", *indicators), names))
+
+
+def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response model refitted before every quarter on all earlier contacts and tested on that quarter."""
+    quarter = curated(spark, data_dir).select("contact_id", utc_start(F.col("contact_ts"), "quarter").alias("quarter"))
+    frame = _complete(model_frame(spark, data_dir), MODEL_INPUTS).join(quarter, "contact_id").where("quarter IS NOT NULL")
+    path = scratch_path(spark, "contacts_by_quarter")
+    frame.withColumn("quarter", F.unix_seconds("quarter")).write.partitionBy("quarter").parquet(path)
+    frame = spark.read.schema(frame.drop("quarter").schema.add("quarter", "long")).parquet(path)
+    counts = frame.groupBy("quarter").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("yes")).orderBy("quarter").collect()
+    rows, scored, n, yes = [], None, 0, 0
+    for q in counts:
+        if n:
+            rows.append((q["quarter"], n, q["n"], q["yes"] / q["n"]))
+        if 0 < yes < n:
+            model = M.fit_logistic(frame.where(F.col("quarter") < q["quarter"]), ALL19, class_weight="balanced")
+            part = model.score(frame.where(F.col("quarter") == q["quarter"]), "score").select("quarter", "label", "score")
+            scored = part if scored is None else scored.unionByName(part)
+        n, yes = n + q["n"], yes + q["yes"]
+    out = spark.createDataFrame(rows, "quarter long, train_rows long, test_rows long, base_rate double")
+    if scored is None:
+        out = out.withColumn("auc", F.lit(None).cast("double"))
+    else:
+        out = out.join(E.roc_auc(scored, ["quarter"]).select("quarter", "auc"), "quarter", "left")
+    return out.withColumn("quarter", F.timestamp_seconds("quarter"))
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each encoded slot from a 200-tree random forest."""
     frame = _complete(model_frame(spark, data_dir), MODEL_INPUTS)

@@ -11,6 +11,8 @@ from callwise.operators.features import category_levels
 from callwise.plans.inputs import labelled
 from callwise.plans.sql_common import CURATED_CTE
 from callwise.presets import (
+    CAMPAIGN_TRAITS,
+    CLIENT_TRAITS,
     AGE_EDGES,
     AGE_LABELS,
     CALL_EDGES,
@@ -383,3 +385,25 @@ SELECT r.campaign_id, r.campaign_code, r.product, coalesce(a.contacts, 0)::BIGIN
        coalesce(a.contacts, 0) / r.planned_contacts AS plan_ratio, coalesce(a.late_rows, 0)::BIGINT AS late_rows
 FROM campaign_runs r LEFT JOIN a USING (campaign_id)
 """
+
+
+def client_campaign_combos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion and lift of every pair of a client trait and a campaign trait that at least 80 contacts share."""
+    found = P.paired_lift(labelled(spark, data_dir), CLIENT_TRAITS, CAMPAIGN_TRAITS, min_count=80)
+    return found.toDF("client_feature", "client_value", "campaign_feature", "campaign_value", "row_count", "conversion", "lift")
+
+
+CLIENT_CAMPAIGN_COMBOS_SQL = f"""
+WITH {CURATED_CTE},
+pairs AS (
+""" + "\nUNION ALL ".join(
+    f"SELECT '{a}' AS client_feature, {a}::VARCHAR AS client_value, '{b}' AS campaign_feature, {b}::VARCHAR AS campaign_value, label FROM labelled"
+    for a in CLIENT_TRAITS
+    for b in CAMPAIGN_TRAITS
+) + """
+)
+SELECT client_feature, client_value, campaign_feature, campaign_value, count(*)::BIGINT AS row_count, avg(label) AS conversion,
+       avg(label) / nullif((SELECT avg(label) FROM labelled), 0) AS lift
+FROM pairs WHERE client_value IS NOT NULL AND campaign_value IS NOT NULL
+GROUP BY ALL HAVING count(*) >= 80
+"""

@@ -25,10 +25,18 @@ def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recursive_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five indicators left by recursive elimination with an unweighted logistic model."""
-    kept = X.recursive_elimination(model_frame(spark, data_dir), MODEL_INPUTS, n_select=5, step=0.1)
+    kept, _ = X.recursive_elimination(model_frame(spark, data_dir), MODEL_INPUTS, n_select=5, step=0.1)
     return spark.createDataFrame(kept, "name string, coefficient double")
 
 
+def elimination_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round in which recursive elimination dropped each indicator; those kept to the end rank first."""
+    kept, rounds = X.recursive_elimination(model_frame(spark, data_dir), MODEL_INPUTS, n_select=5, step=0.1)
+    rows = [(name, None, 1) for name, _ in kept]
+    rows += [(name, i + 1, len(rounds) - i + 1) for i, names in enumerate(rounds) for name in names]
+    return spark.createDataFrame(rows, "name string, dropped_in_round int, ranking int")
+
+
 def _holdout(spark: SparkSession, data_dir: str):
     frame = MD._complete(MD.split_frame(spark, data_dir), MODEL_INPUTS).cache()
     return frame.where(F.col("split") == "train").drop("split"), frame.where(F.col("split") == "test").drop("split")
@@ -115,18 +123,24 @@ def top_k_sweep(spark: SparkSession, data_dir: str, ranking_table: DataFrame | N
     return out
 
 
-def refit_best_k(spark: SparkSession, data_dir: str, sweep_table: DataFrame | None = None) -> DataFrame:
-    """Refit at the best k of the sweep: holdout AUC, confusion counts and metrics at 0.5."""
+def best_k_model(spark: SparkSession, data_dir: str, sweep_table: DataFrame | None = None):
+    """The logistic model on the k inputs with the sweep's best holdout AUC, those inputs, and the test rows."""
     sweep = (sweep_table if sweep_table is not None else top_k_sweep(spark, data_dir)).collect()
     best = sorted(sweep, key=lambda r: (-(r["test_auc"] if r["test_auc"] is not None else -1), r["k"]))[0]
     cols = list(best["columns_used"])
     train, test = _holdout(spark, data_dir)
     model = M.fit_logistic(train, _spec(cols), class_weight="balanced")
+    return model, cols, test
+
+
+def refit_best_k(spark: SparkSession, data_dir: str, sweep_table: DataFrame | None = None) -> DataFrame:
+    """Refit at the best k of the sweep: holdout AUC, confusion counts and metrics at 0.5."""
+    model, cols, test = best_k_model(spark, data_dir, sweep_table)
     scored = model.score(test, "_p").withColumn("_g", F.lit(0))
     auc = E.roc_auc(scored, ["_g"], "label", "_p").select("_g", F.col("auc").alias("test_auc"))
     cells = E.metrics_from_cells(E.confusion_matrix(scored, ["_g"], "label", "_p", 0.5))
     return cells.join(auc, "_g").select(
-        F.lit(int(best["k"])).alias("k"), "test_auc", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"
+        F.lit(len(cols)).alias("k"), "test_auc", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1"
     )
 
 

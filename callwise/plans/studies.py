@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callwise.plans import calls, modeling, profile, scores, selection
 from callwise.plans.curation import ingest
-from callwise.plans.inputs import CURATED_TABLE_CONF
+from callwise.plans.inputs import copy_setting
 from callwise.session import scratch_path
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -39,14 +39,14 @@ def write_report(spark: SparkSession, study: str, data_dir: str, jobs: dict[str,
 @contextmanager
 def shared_inputs(spark: SparkSession, data_dir: str, root: str):
     """Write the curated contacts and the split frame under ``root`` and point the session at them."""
-    previous = {k: spark.conf.get(k, None) for k in (CURATED_TABLE_CONF, modeling.SPLIT_TABLE_CONF)}
-    curated_path = f"{root}/_curated_contacts"
-    split_path = f"{root}/_split_model_frame"
-    ingest(spark, data_dir, curated_path)
-    spark.conf.set(CURATED_TABLE_CONF, curated_path)
-    modeling.split_frame(spark, data_dir).write.mode("errorifexists").parquet(split_path)
-    spark.conf.set(modeling.SPLIT_TABLE_CONF, split_path)
+    settings = {copy_setting(kind, data_dir): f"{root}/_{kind}" for kind in ("curated", "split")}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    (curated_key, curated_path), (split_key, split_path) = settings.items()
     try:
+        ingest(spark, data_dir, curated_path)
+        spark.conf.set(curated_key, curated_path)
+        modeling.split_frame(spark, data_dir).write.mode("errorifexists").parquet(split_path)
+        spark.conf.set(split_key, split_path)
         yield
     finally:
         for k, v in previous.items():

@@ -31,6 +31,10 @@ PROFILE_NUMERICS = [
     "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed",
 ]
 
+# What is known of a client, and how and when the client was called.
+CLIENT_TRAITS = ["age", "job", "marital", "education", "credit_default", "housing", "loan"]
+CAMPAIGN_TRAITS = ["contact", "month", "day_of_week", "campaign", "pdays", "previous", "poutcome"]
+
 # Feature sets used by the models.
 TOP7 = ["euribor3m", "age", "campaign", "nr_employed", "pdays", "emp_var_rate", "cons_conf_idx"]
 TOP12 = [

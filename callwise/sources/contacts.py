@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callwise.functions.columns import yes_no_label
+from callwise.operators.validation import missing_to_null
+from callwise.presets import MODEL_INPUTS, SOURCE_NAMES
 from callwise.sources.tables import read_table, table_path
 
 CONTACT_LOG_SCHEMA = T.StructType(
@@ -40,6 +43,9 @@ CONTACT_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Columns of a training file: the model inputs, the duration and the outcome.
+TRAINING_COLUMNS = [*MODEL_INPUTS, "duration", "y"]
+
 CONTACT_KEY = "contact_id"
 VERSION_COLUMN = "loaded_at"
 
@@ -68,6 +74,22 @@ def read_contact_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CONTACT_LOG_SCHEMA).parquet(path)
 
 
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Contacts from semicolon-separated text with a header, typed, with a yes/no ``label``.
+
+    Columns are found by their header names, in any order that all files of ``path`` share. Missing-value tokens
+    and empty cells are null; other text, line breaks and quotes in it too, stays as it is."""
+    reader = spark.read.option("header", True).option("sep", ";").option("escape", '"').option("multiLine", True)
+    raw = reader.option("inferSchema", False).csv(path)
+    columns = [f for f in CONTACT_LOG_SCHEMA if f.name in TRAINING_COLUMNS]
+    cells = {f.name: missing_to_null(F.col(f"`{SOURCE_NAMES.get(f.name, f.name)}`")) for f in columns}
+    typed = []
+    for f in columns:
+        cell = cells[f.name] if isinstance(f.dataType, T.StringType) else cells[f.name].cast(f.dataType)
+        typed.append(cell.alias(f.name))
+    return raw.select(*typed).withColumn("label", yes_no_label(F.col("y")))
+
+
 def latest_versions(df: DataFrame, key: str = CONTACT_KEY, version: str = VERSION_COLUMN) -> DataFrame:
     """Keep, per key, the row with the greatest version column.
 

@@ -76,7 +76,7 @@ def test_float_text_matches_python(spark):
 
 def test_jobs_read_a_named_curated_table(spark, tmp_path):
     from callwise.plans import calls, curation
-    from callwise.plans.inputs import CURATED_TABLE_CONF
+    from callwise.plans.inputs import copy_setting
     from tests.conftest import data_dir
 
     folder = data_dir("sf0.001")
@@ -84,9 +84,9 @@ def test_jobs_read_a_named_curated_table(spark, tmp_path):
     path = str(tmp_path / "curated")
     counts = curation.ingest(spark, folder, path)
     assert counts["rows_read"] - counts["repeats_dropped"] - counts["corrections_applied"] == counts["contacts"]
-    spark.conf.set(CURATED_TABLE_CONF, path)
+    spark.conf.set(copy_setting("curated", folder), path)
     try:
         got = calls.response_curve(spark, folder).toPandas().sort_values("calls")
     finally:
-        spark.conf.unset(CURATED_TABLE_CONF)
+        spark.conf.unset(copy_setting("curated", folder))
     assert got.values.tolist() == expected.values.tolist()
