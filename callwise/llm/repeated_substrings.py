@@ -10,7 +10,7 @@ so no byte that is known to be equal is compared again.
 
 from __future__ import annotations
 
-import bisect
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,8 @@ from callwise.sources.tables import read_table
 
 LENGTH = 100
 PART = LENGTH // 2
-#: Text per block; a task holds every repeating suffix of its block as a string of its own.
-SORTED_BYTES = 4 << 20
+#: Text per block, and text per sorted run; a task holds every repeating suffix of one run as a string of its own.
+SORTED_BYTES, RUN_BYTES = 8 << 20, 1 << 20
 
 
 def representatives(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,29 +74,31 @@ def repeated_parts(texts: DataFrame, buckets: int) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(tell, "block int, parts binary")
 
 
-def front_coded(strings: list[bytes]) -> bytes:
-    """Sorted strings of LENGTH bytes as shared prefix lengths and remainders, compressed."""
-    flat_ = np.frombuffer(b"".join(strings), np.uint8).reshape(-1, LENGTH)
+def front_coded(strings: np.ndarray) -> bytes:
+    """Sorted distinct strings, a (n, LENGTH) table of bytes, as shared prefix lengths and remainders, compressed."""
     shared = np.zeros(len(strings), dtype=np.uint8)
-    if len(strings) > 1:
-        shared[1:] = (flat_[1:] != flat_[:-1]).argmax(axis=1)
-    rest = flat_[np.arange(LENGTH)[None, :] >= shared[:, None]]
+    shared[1:] = (strings[1:] != strings[:-1]).argmax(axis=1)
+    rest = strings[np.arange(LENGTH)[None, :] >= shared[:, None]]
     return zstandard.compress(len(strings).to_bytes(8, "little") + shared.tobytes() + rest.tobytes(), 1)
 
 
-def decoded(data: bytes) -> tuple[bytes, list[bytes]]:
-    """Shared prefix lengths and the strings of a front-coded run."""
+def decoded(data: bytes) -> tuple[bytes, Iterator[bytes]]:
+    """Shared prefix lengths of a front-coded run, and its strings, each built only when it is asked for."""
     data = zstandard.decompress(data)
     n = int.from_bytes(data[:8], "little")
-    shared, at, out, last = data[8 : 8 + n], 8 + n, [], b""
-    for keep in shared:
-        last = last[:keep] + data[at : at + LENGTH - keep]
-        at += LENGTH - keep
-        out.append(last)
-    return shared, out
+    shared = data[8 : 8 + n]
 
+    def strings() -> Iterator[bytes]:
+        at, last = 8 + n, b""
+        for keep in shared:
+            last = last[:keep] + data[at : at + LENGTH - keep]
+            at += LENGTH - keep
+            yield last
 
-def merged(runs: list[tuple[bytes, list[bytes]]]):
+    return shared, strings()
+
+
+def merged(runs: list[tuple[bytes, Iterator[bytes]]]) -> Iterator[tuple[int, int, int]]:
     """Yields (run, index, shared) over all runs in order: ``shared`` is the prefix shared with the string before.
 
     A tree of losers. Each loser remembers how long a prefix it shares with the string that beat it. Of two
@@ -106,7 +108,7 @@ def merged(runs: list[tuple[bytes, list[bytes]]]):
     while size < len(runs):
         size *= 2
     at = [0] * size
-    strings = [r[1] for r in runs] + [[]] * (size - len(runs))
+    now = [next(r[1], b"") for r in runs] + [b""] * (size - len(runs))
     losers = [(0, 0)] * size
 
     def play(a: tuple[int, int], b: tuple[int, int]) -> tuple[tuple[int, int], tuple[int, int]]:
@@ -115,7 +117,7 @@ def merged(runs: list[tuple[bytes, list[bytes]]]):
             return (a, b) if n < 0 else (b, a)
         if m != n:
             return (a, b) if m > n else (b, a)
-        x, y = strings[i][at[i]], strings[j][at[j]]
+        x, y = now[i], now[j]
         while m < LENGTH and x[m] == y[m]:
             m += 1
         if m == LENGTH:
@@ -125,7 +127,7 @@ def merged(runs: list[tuple[bytes, list[bytes]]]):
     def build(node: int) -> tuple[int, int]:
         if node >= size:
             i = node - size
-            return i, 0 if strings[i] else -1
+            return i, 0 if now[i] else -1
         winner, losers[node] = play(build(2 * node), build(2 * node + 1))
         return winner
 
@@ -134,7 +136,8 @@ def merged(runs: list[tuple[bytes, list[bytes]]]):
         i, shared = best
         yield i, at[i], shared
         at[i] += 1
-        best = (i, runs[i][0][at[i]] if at[i] < len(strings[i]) else -1)
+        now[i] = next(runs[i][1], b"")
+        best = (i, runs[i][0][at[i]] if now[i] else -1)
         node = (size + i) // 2
         while node:
             best, losers[node] = play(best, losers[node])
@@ -143,33 +146,36 @@ def merged(runs: list[tuple[bytes, list[bytes]]]):
 
 def repeats(texts: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
     """(block, ids, starts): the places of each block whose LENGTH bytes also start at an earlier place."""
-    sample = texts.where(F.octet_length("text") >= LENGTH).orderBy(F.xxhash64("id")).select(F.substring("text", 20, 40)).limit(50 * ranges)
-    keys = sorted(r[0].encode()[:12] for r in sample.collect())
-    cuts = [keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else []
+    some = texts.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("id").alias("h"), F.substring("text", 20, 40).alias("t"))
+    keys = sorted(r["t"].encode()[:12] for r in some.orderBy("h").limit(50 * ranges).collect())
+    cuts = np.array([keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else [], dtype=f"S{LENGTH}")
 
     def sort(table: pa.Table, asked: pa.Table) -> pa.Table:
-        rows, known = [], np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p.as_py(), np.uint64) for p in asked["parts"])]))
-        column, ids = table["text"].combine_chunks(), table["id"].to_pylist()
-        found = []
-        for a, b in slices(column):
+        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p.as_py(), np.uint64) for p in asked["parts"])]))
+        column, ids = table["text"].combine_chunks(), np.asarray(table["id"])
+        rows = []
+        for a, b in slices(column, RUN_BYTES):
             row, place, part, _ = representatives(column[a:b])
-            where = np.minimum(np.searchsorted(known, part), max(len(known) - 1, 0))
-            keep = known[where] == part if len(known) else np.zeros(len(part), bool)
-            for r in np.unique(row[keep]):
-                text = column[a + int(r)].as_py().encode()
-                found += [(text[s : s + LENGTH], ids[a + int(r)], s) for s in place[keep & (row == r)].tolist()]
-        found.sort()
-        first = [i for i, x in enumerate(found) if not i or x[0] != found[i - 1][0]]
-        again = sorted(set(range(len(found))) - set(first))
-        block = table["block"][0].as_py() if len(table) else -1
-        rows.append((block, -1, b"", [found[i][1] for i in again], [found[i][2] for i in again]))
-        strings = [found[i][0] for i in first]
-        bounds = [0, *(bisect.bisect_left(strings, c) for c in cuts), len(strings)]
-        for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-            if a < b:
-                rows.append((block, k, front_coded(strings[a:b]), [found[i][1] for i in first[a:b]], [found[i][2] for i in first[a:b]]))
+            if not len(part) or not len(known):
+                continue
+            keep = known[np.minimum(np.searchsorted(known, part), len(known) - 1)] == part
+            row, place = row[keep], place[keep]
+            body, offsets = flat(column[a:b])
+            at = offsets[:-1][row] + place
+            windows = np.lib.stride_tricks.sliding_window_view(body, LENGTH)
+            strings = windows[at].view(f"S{LENGTH}").ravel()
+            order = np.lexsort((place, ids[a + row], strings))
+            strings, own, start = strings[order], ids[a + row][order], place[order].astype(np.int32)
+            new = np.r_[True, strings[1:] != strings[:-1]][: len(strings)]
+            block = table["block"][0].as_py()
+            rows.append((block, -1, b"", own[~new], start[~new]))
+            strings, own, start = strings[new], own[new], start[new]
+            bounds = [0, *np.searchsorted(strings, cuts).tolist(), len(strings)]
+            for k, (c, d) in enumerate(zip(bounds, bounds[1:])):
+                if c < d:
+                    rows.append((block, k, front_coded(strings[c:d].view(np.uint8).reshape(-1, LENGTH)), own[c:d], start[c:d]))
         types = (pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["block", "part", "run", "ids", "starts"])
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=["block", "part", "run", "ids", "starts"])
 
     def merge(table: pa.Table) -> pa.Table:
         ids, starts = (([np.asarray(x.values) for x in table[c]]) for c in ("ids", "starts"))
@@ -197,9 +203,13 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """(id, kept, n_bytes, n_removed, n_spans) for every row: the UTF-8 bytes that are left of its text.
 
     A byte goes if any LENGTH bytes around it also start earlier: in a text with a smaller id, or before in the
-    same text. What repeats is judged on the whole texts, not on what is left of them. Null texts are empty;
+    same text. So nothing is left of an exact copy of an earlier text, and only first copies are searched. What repeats is judged on the whole texts, not on what is left of them. Null texts are empty;
     rows without an id are left out, and rows that share an id must be equal and lose the same bytes."""
-    texts, blocks = in_blocks(docs.where(F.col(doc_id).isNotNull()).withColumn(doc_id, F.col(doc_id).cast("long")), doc_id, text, block_bytes=SORTED_BYTES)
+    docs = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    long = docs.where(F.octet_length("text") >= LENGTH).select("id", F.octet_length("text").alias("n"), F.sha2("text", 256).alias("digest"))
+    first = long.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = stored(long.join(first, "digest").where("id > first").select("id", F.col("n").cast("long")), "copies")
+    texts, blocks = in_blocks(docs.join(copies.select("id").distinct(), "id", "left_anti"), "id", "text", block_bytes=SORTED_BYTES)
     parts = stored(repeated_parts(texts, max(12, blocks)), "repeated-parts")
     found = stored(repeats(texts, parts, max(12, 2 * blocks)), "repeats")
 
@@ -221,7 +231,9 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         names = ["id", "kept", "n_bytes", "n_removed", "n_spans"]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=names)
 
-    return texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    left = texts.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, "id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    nothing = F.lit("").cast("binary").alias("kept")
+    return left.unionByName(copies.select("id", nothing, F.col("n").alias("n_bytes"), F.col("n").alias("n_removed"), F.lit(1).cast("long").alias("n_spans")))
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
