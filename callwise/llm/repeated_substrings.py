@@ -24,6 +24,10 @@ from callwise.sources.tables import read_table
 
 LENGTH = 100
 PART = LENGTH // 2
+#: A suffix is sorted by its first HEAD bytes and then by a 64-bit hash of all its LENGTH bytes, which takes the
+#: place of the rest: equal strings still meet, and the exchanged runs are a fraction of the size.
+HEAD = 16
+KEY = HEAD + 8
 #: Text per block, and text per sorted run; a task holds every repeating suffix of one run as a string of its own.
 SORTED_BYTES, RUN_BYTES = 8 << 20, 1 << 20
 
@@ -75,10 +79,10 @@ def repeated_parts(texts: DataFrame, buckets: int) -> DataFrame:
 
 
 def front_coded(strings: np.ndarray) -> bytes:
-    """Sorted distinct strings, a (n, LENGTH) table of bytes, as shared prefix lengths and remainders, compressed."""
+    """Sorted distinct strings, a (n, KEY) table of bytes, as shared prefix lengths and remainders, compressed."""
     shared = np.zeros(len(strings), dtype=np.uint8)
     shared[1:] = (strings[1:] != strings[:-1]).argmax(axis=1)
-    rest = strings[np.arange(LENGTH)[None, :] >= shared[:, None]]
+    rest = strings[np.arange(KEY)[None, :] >= shared[:, None]]
     return zstandard.compress(len(strings).to_bytes(8, "little") + shared.tobytes() + rest.tobytes(), 1)
 
 
@@ -91,8 +95,8 @@ def decoded(data: bytes) -> tuple[bytes, Iterator[bytes]]:
     def strings() -> Iterator[bytes]:
         at, last = 8 + n, b""
         for keep in shared:
-            last = last[:keep] + data[at : at + LENGTH - keep]
-            at += LENGTH - keep
+            last = last[:keep] + data[at : at + KEY - keep]
+            at += KEY - keep
             yield last
 
     return shared, strings()
@@ -118,9 +122,9 @@ def merged(runs: list[tuple[bytes, Iterator[bytes]]]) -> Iterator[tuple[int, int
         if m != n:
             return (a, b) if m > n else (b, a)
         x, y = now[i], now[j]
-        while m < LENGTH and x[m] == y[m]:
+        while m < KEY and x[m] == y[m]:
             m += 1
-        if m == LENGTH:
+        if m == KEY:
             return ((i, n), (j, m)) if i < j else ((j, n), (i, m))
         return ((i, n), (j, m)) if x[m] < y[m] else ((j, n), (i, m))
 
@@ -148,7 +152,7 @@ def repeats(texts: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
     """(block, ids, starts): the places of each block whose LENGTH bytes also start at an earlier place."""
     some = texts.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("id").alias("h"), F.substring("text", 20, 40).alias("t"))
     keys = sorted(r["t"].encode()[:12] for r in some.orderBy("h").limit(50 * ranges).collect())
-    cuts = np.array([keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else [], dtype=f"S{LENGTH}")
+    cuts = np.array([keys[len(keys) * i // ranges] for i in range(1, ranges)] if keys else [], dtype=f"S{KEY}")
 
     def sort(table: pa.Table, asked: pa.Table) -> pa.Table:
         known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p.as_py(), np.uint64) for p in asked["parts"])]))
@@ -162,8 +166,10 @@ def repeats(texts: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
             row, place = row[keep], place[keep]
             body, offsets = flat(column[a:b])
             at = offsets[:-1][row] + place
-            windows = np.lib.stride_tricks.sliding_window_view(body, LENGTH)
-            strings = windows[at].view(f"S{LENGTH}").ravel()
+            strings = np.empty((len(at), KEY), dtype=np.uint8)
+            strings[:, :HEAD] = np.lib.stride_tricks.sliding_window_view(body, HEAD)[at]
+            strings[:, HEAD:] = span_hashes(*prefix_hash(body), at, at + LENGTH).astype(">u8").view(np.uint8).reshape(-1, 8)
+            strings = strings.view(f"S{KEY}").ravel()
             order = np.lexsort((place, ids[a + row], strings))
             strings, own, start = strings[order], ids[a + row][order], place[order].astype(np.int32)
             new = np.r_[True, strings[1:] != strings[:-1]][: len(strings)]
@@ -173,7 +179,7 @@ def repeats(texts: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
             bounds = [0, *np.searchsorted(strings, cuts).tolist(), len(strings)]
             for k, (c, d) in enumerate(zip(bounds, bounds[1:])):
                 if c < d:
-                    rows.append((block, k, front_coded(strings[c:d].view(np.uint8).reshape(-1, LENGTH)), own[c:d], start[c:d]))
+                    rows.append((block, k, front_coded(strings[c:d].view(np.uint8).reshape(-1, KEY)), own[c:d], start[c:d]))
         types = (pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)], names=["block", "part", "run", "ids", "starts"])
 
@@ -183,7 +189,7 @@ def repeats(texts: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
         best = None
         for run, i, shared in merged([decoded(r.as_py()) for r in table["run"]]):
             here = (ids[run][i], starts[run][i], run, i)
-            if shared < LENGTH or best is None:
+            if shared < KEY or best is None:
                 best = here
             else:
                 best, late = (best, here) if best < here else (here, best)
