@@ -178,8 +178,9 @@ def test_mutual_information_and_elimination(spark, planted):
             if pxy > 0:
                 exp += pxy * math.log(pxy / (((a == xv).sum() / n) * ((y == lv).sum() / n)))
     assert math.isclose(mi.set_index("name").loc["cat_a", "mi"], exp, rel_tol=1e-9)
-    kept = recursive_elimination(text, ["cat", "x1r"], n_select=5)
+    kept, rounds = recursive_elimination(text, ["cat", "x1r"], n_select=5)
     assert len(kept) == 5
+    assert [len(names) for names in rounds] == [1] * 5
 
 
 def test_forest_importances_sum_to_one(spark, planted):
