@@ -68,7 +68,7 @@ def starts_of_matches(index: DataFrame, items: DataFrame) -> DataFrame:
     )
     rare = stored(rare, "anchors")
     n = rare.count()
-    first = index.join(small(rare, n), "t").select("id", "item", (F.col("pos") - F.col("a_at")).alias("shift"), "b_at", "b_t", "lo", "hi").where("shift + lo >= 0")
+    first = index.join(small(rare, n), "t").select("id", "item", (F.col("pos") - F.col("a_at")).alias("shift"), "b_at", "b_t", "lo", "hi")
     seconds = index.join(small(rare.select(F.col("b_t").alias("t")).distinct(), n), "t").select("id", (F.col("pos")).alias("b_pos"), F.col("t").alias("b_t"))
     places = first.withColumn("b_pos", F.col("shift") + F.col("b_at")).join(seconds, ["id", "b_pos", "b_t"])
     places = stored(places.select("id", "item", "shift", "lo", "hi").distinct(), "places")

@@ -55,6 +55,15 @@ def test_benchmark_overlap(spark, docs):
     assert decontamination.overlaps(docs.limit(0), items).count() == 0
 
 
+def test_benchmark_overlap_of_texts_that_start_inside_an_item(spark):
+    """The item's two rarest words stand in its middle, so windows that start before and inside a text share them."""
+    item = prose(6, 24).split()
+    common = " ".join([w for i, w in enumerate(item) if i not in (12, 13)][::-1] * 20)
+    texts = spark.createDataFrame([(99, common), *((k, " ".join(item[k:])) for k in range(13))], "doc_id long, text string")
+    found = decontamination.overlaps(texts, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["id"]: r["n_hit"] for r in found.collect()} == {k: 24 - k for k in range(13)}
+
+
 def test_near_matches_allow_moved_words(spark):
     index = spark.createDataFrame([(1, 5, 10), (1, 7, 11), (1, 8, 12), (2, 1, 10), (2, 9, 11), (2, 10, 12)], "id long, pos int, t long")
     items = spark.createDataFrame([(7, 3, 0, 10), (7, 3, 1, 11), (7, 3, 2, 12)], "item long, n int, at int, t long")
