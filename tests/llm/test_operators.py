@@ -92,6 +92,25 @@ def test_fuzzy_passages(docs):
     assert fuzzy_passages.aligned(list("abcde"), list("xacye")) == 3
 
 
+def passage_pairs(spark, texts: list[str]) -> list:
+    """The passages of made-up texts, numbered in order, as (id, ref, start, stop)."""
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r["id"], r["ref"], r["start"], r["stop"]) for r in fuzzy_passages.shared_passages(table).collect()]
+
+
+def test_passages_with_many_changed_words(spark):
+    """One word in ten of each 60-word passage is replaced."""
+    rng, texts = random.Random(4), []
+    for k in range(60):
+        passage = prose(4000 + k, 60).split()
+        changed = list(passage)
+        for i in rng.sample(range(60), 6):
+            changed[i] = f"new{i}"
+        texts += [f"{prose(5000 + k + 100 * n, 40)} {' '.join(p)} {prose(6000 + k + 100 * n, 40)}" for n, p in enumerate((passage, changed))]
+    found = {(i, ref) for i, ref, _, _ in passage_pairs(spark, texts)}
+    assert found <= {(2 * k + 1, 2 * k) for k in range(60)} and len(found) >= 57
+
+
 def test_embedding_duplicates(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(150, 16))
