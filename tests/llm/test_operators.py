@@ -111,6 +111,15 @@ def test_passages_with_many_changed_words(spark):
     assert found <= {(2 * k + 1, 2 * k) for k in range(60)} and len(found) >= 57
 
 
+def test_passages_that_a_text_repeats(spark):
+    """The later texts have the passage twice, and half of it before the whole."""
+    passage = prose(7, 50)
+    half = " ".join(passage.split()[:25])
+    texts = [f"{prose(70, 30)} {passage} {prose(71, 30)}", f"{passage} {prose(72, 300)} {passage}", f"{half} {prose(73, 300)} {passage}"]
+    found = passage_pairs(spark, texts)
+    assert {(i, start // 100) for i, ref, start, stop in found if ref == 0 and stop - start >= 48} == {(1, 0), (1, 3), (2, 3)}
+
+
 def test_embedding_duplicates(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(150, 16))
