@@ -98,6 +98,16 @@ def passage_pairs(spark, texts: list[str]) -> list:
     return [(r["id"], r["ref"], r["start"], r["stop"]) for r in fuzzy_passages.shared_passages(table).collect()]
 
 
+def test_passages_of_lines_that_stand_in_earlier_documents(spark):
+    """Each passage is made of two lines that two other documents had before."""
+    texts = []
+    for k in range(0, 200, 10):
+        one, two = prose(1000 + k, 25), prose(1001 + k, 25)
+        texts += [f"{a} {t} {b}" for t, a, b in ((t, prose(2000 + k + i, 30), prose(3000 + k + i, 30)) for i, t in enumerate((one, two, f"{one} {two}", f"{one} {two}")))]
+    found = {(i, ref) for i, ref, start, stop in passage_pairs(spark, texts) if start <= 32 and stop >= 78}
+    assert found == {(k + 3, k + 2) for k in range(0, 80, 4)}
+
+
 def test_passages_with_many_changed_words(spark):
     """One word in ten of each 60-word passage is replaced."""
     rng, texts = random.Random(4), []
