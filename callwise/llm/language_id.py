@@ -24,8 +24,11 @@ ORDERS = (1, 2, 3)
 PIECE_BYTES = 2000
 UNKNOWN = "und"
 
-#: ASCII letters in lower case, bytes of longer characters as they are, all else a blank.
-LETTERS = np.where((ASCII_LOWER >= 128) | ((ASCII_LOWER >= 97) & (ASCII_LOWER < 123)), ASCII_LOWER, 32).astype(np.uint8)
+#: A number for each byte: one for all bytes that belong to no letter, 26 for ASCII letters in either case, and
+#: one for each byte of longer characters.
+LETTERS = np.select([ASCII_LOWER >= 128, (ASCII_LOWER >= 97) & (ASCII_LOWER < 123)], [ASCII_LOWER - 101, ASCII_LOWER - 96], 0).astype(np.uint8)
+SYMBOLS = int(LETTERS.max()) + 1
+PIECES_AT_ONCE = 500
 
 
 @dataclass
@@ -53,28 +56,32 @@ def codes(body: np.ndarray, order: int) -> np.ndarray:
     """The n-gram that starts at each byte as one number; the last ``order - 1`` bytes have none."""
     out = np.zeros(max(0, len(body) - order + 1), dtype=np.int32)
     for i in range(order):
-        out = out * 256 + body[i : i + len(out)]
+        out = out * SYMBOLS + body[i : i + len(out)]
     return out
 
 
-def presence(body: np.ndarray, starts: np.ndarray, ends: np.ndarray, tables: list[np.ndarray], size: int) -> np.ndarray:
-    """A row for each piece with 1 at the n-grams it contains, scaled to length one."""
+def presence(body: np.ndarray, starts: np.ndarray, ends: np.ndarray, tables: list[np.ndarray], size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each piece with 1 at the n-grams it contains, scaled to length one, and the share of its longest
+    n-grams that the model knows."""
     seen = np.zeros((len(starts), size + 1), dtype=np.float32)
     piece = np.repeat(np.arange(len(starts)), ends - starts)
     left = np.repeat(ends, ends - starts) - np.arange(len(body))
     for order, table in zip(ORDERS, tables):
         found = table[codes(body, order)]
         inside = left[: len(found)] >= order
-        seen[piece[: len(found)][inside], found[inside]] = 1
+        at = piece[: len(found)][inside]
+        seen[at, found[inside]] = 1
+    known = np.bincount(at, found[inside] < size, len(starts)) / np.maximum(np.bincount(at, minlength=len(starts)), 1)
     seen = seen[:, :size]
-    return seen / np.maximum(np.sqrt(seen.sum(axis=1, keepdims=True)), 1)
+    seen /= np.maximum(np.sqrt(seen.sum(axis=1, keepdims=True)), 1)
+    return seen, known
 
 
 def lookup_tables(grams: list[np.ndarray], size: int) -> list[np.ndarray]:
     """For each order, the column of each possible n-gram; unknown ones share the spare last column."""
     tables, at = [], 0
     for order, own in zip(ORDERS, grams):
-        table = np.full(256**order, size, dtype=np.int32)
+        table = np.full(SYMBOLS**order, size, dtype=np.int32)
         table[own] = np.arange(at, at + len(own))
         at += len(own)
         tables.append(table)
@@ -89,7 +96,7 @@ def fit(
     landmarks: int = 400,
     ridge: float = 1e-2,
 ) -> LanguageModel:
-    """Fits on about ``texts_per_language`` labelled texts of each language, picked by a hash of the text.
+    """Fits on about ``texts_per_language`` labelled texts of each language, drawn row by row.
 
     The driver holds only that sample, cut into pieces of at most PIECE_BYTES, whatever the size of
     ``labelled``. Rows without a text or a label are skipped; without any labelled row every text is
@@ -102,8 +109,7 @@ def fit(
     share = F.lit(0.0)
     for name in languages:
         share = F.when(F.col("lang") == name, F.lit(texts_per_language / counts[name])).otherwise(share)
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = known.where(draw < share).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
+    sample = known.where(F.rand(7) < share).toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
     body, offsets = flat(sample["text"].combine_chunks())
     body = LETTERS[body]
     starts, ends, owner = pieces_of(offsets)
@@ -116,7 +122,7 @@ def fit(
     marks = np.sort(rng.permutation(len(starts))[:landmarks])
     grams = [np.unique(np.concatenate([codes(body[starts[i] : ends[i]], n) for i in marks])) for n in ORDERS]
     size = sum(map(len, grams))
-    x = presence(body, starts, ends, lookup_tables(grams, size), size)
+    x, _ = presence(body, starts, ends, lookup_tables(grams, size), size)
     z = x[marks]
     values, vectors = np.linalg.eigh((z @ z.T).astype(np.float64))
     good = values > 1e-6
@@ -132,36 +138,41 @@ def fit(
 
 
 def predict(text: Column, model: LanguageModel) -> Column:
-    """struct<lang, score>: the best language of each whole text, and its score from 0 to 1.
+    """struct<lang, score, known>: the best language of each whole text, its score from 0 to 1, and the share of
+    the text's three-byte strings that the model's landmarks hold, which is low for languages it never saw.
 
     Long texts are scored in pieces whose scores are averaged by length. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model knows no language. Equal scores go to
+    letter is ``und`` with scores of 0, as is every text if the model knows no language. Equal scores go to
     the language that is first by name."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         size = len(model.weights)
         tables = lookup_tables(model.grams, size)
         for batch in batches:
-            best, score = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch))
+            best, score, known = np.zeros(len(batch), dtype=np.int64), np.zeros(len(batch)), np.zeros(len(batch))
             for a, b in slices(batch, 1 << 20):
                 body, offsets = flat(batch[a:b])
                 starts, ends, owner = pieces_of(offsets)
                 if not len(starts) or not size:
                     continue
                 sums = np.zeros((b - a, len(model.languages)))
-                for i in range(0, len(starts), 2000):
-                    s, e, o = starts[i : i + 2000], ends[i : i + 2000], owner[i : i + 2000]
-                    out = presence(LETTERS[body[s[0] : e[-1]]], s - s[0], e - s[0], tables, size) @ model.weights
-                    np.add.at(sums, o, out * (e - s)[:, None])
-                sums /= np.maximum(np.diff(offsets), 1)[:, None]
+                for i in range(0, len(starts), PIECES_AT_ONCE):
+                    s, e, o = (x[i : i + PIECES_AT_ONCE] for x in (starts, ends, owner))
+                    seen, share = presence(LETTERS[body[s[0] : e[-1]]], s - s[0], e - s[0], tables, size)
+                    np.add.at(sums, o, seen @ model.weights * (e - s)[:, None])
+                    np.add.at(known[a:b], o, share * (e - s))
+                lengths = np.maximum(np.diff(offsets), 1)
+                sums /= lengths[:, None]
+                known[a:b] /= lengths
                 best[a:b] = sums.argmax(axis=1)
                 score[a:b] = np.clip((sums.max(axis=1) + 1) / 2, 0, 1)
             names = pa.array([*model.languages, UNKNOWN]).take(pa.array(best))
-            yield pa.StructArray.from_arrays([names, pa.array(score)], ["lang", "score"])
+            yield pa.StructArray.from_arrays([names, pa.array(score), pa.array(known)], ["lang", "score", "known"])
 
-    found = F.arrow_udf(run, "lang string, score double")(text)
+    # Nondeterministic, so that a later filter on the result doesn't make Spark score the texts twice.
+    found = F.arrow_udf(run, "lang string, score double, known double").asNondeterministic()(text)
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(model.languages))
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(0.0).alias("known"))
     return F.when(has_letter, found).otherwise(unknown)
 
 

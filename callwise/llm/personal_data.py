@@ -129,9 +129,12 @@ def listed(spans: Column) -> Column:
 
 
 def masked(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows with every identifier in ``text`` replaced by its kind, such as ``<EMAIL>``."""
+    """The rows with every identifier in ``text`` replaced by its kind, such as ``<EMAIL>``.
+
+    Null texts stay null, other columns and repeated rows stay as they are. Rows that share an id are masked by
+    their own strict spans and by the spans that contexts add to any of them."""
     _, added = find(docs, doc_id, text)
-    more = stored(added.groupBy("id").agg(F.collect_list(F.struct("kind", "start", "stop")).alias("_more")), "added-spans")
+    more = stored(added.groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("kind", "start", "stop")).alias("_more")), "added-spans")
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, extras in batches:
@@ -150,7 +153,7 @@ def masked(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
             yield pa.array(out, pa.string())
 
     clean = F.arrow_udf(run, "string")
-    joined = docs.join(more, docs[doc_id] == more["id"], "left").withColumn(text, clean(F.col(text), F.col("_more")))
+    joined = docs.join(more, F.col(doc_id) == F.col("_id"), "left").withColumn(text, clean(F.col(text), F.col("_more")))
     return joined.select(*docs.columns)
 
 
@@ -159,7 +162,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     strict, added = find(read_table(spark, data_dir, "documents"))
     more = added.groupBy("id").agg(F.collect_list(F.struct("kind", "start", "stop")).alias("more"))
     slim = F.transform("spans", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.stop.alias("stop")))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
+    kinds = F.transform("spans", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(KINDS)]
     return strict.join(more, "id", "left").select(
         F.col("id").alias("doc_id"),
         *counts,
