@@ -11,13 +11,16 @@ from callwise.sources.tables import read_table
 
 #: A text that scores lower for every language is not prose in any of them.
 LEAST_LANGUAGE_SCORE = 0.3
+#: Nor is a text whose letter sequences the model hardly knows: labelled texts reach 0.6 and more.
+LEAST_KNOWN_SHARE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts without letters and texts in no known language, and fills in missing languages."""
     model = language_id.fit(docs)
     found = docs.withColumn("_found", language_id.predict(F.col("text"), model))
-    kept = found.where((F.col("_found.lang") != language_id.UNKNOWN) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
+    known = (F.col("_found.score") >= LEAST_LANGUAGE_SCORE) & (F.col("_found.known") >= LEAST_KNOWN_SHARE)
+    kept = found.where((F.col("_found.lang") != language_id.UNKNOWN) & known)
     return kept.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
 
 
