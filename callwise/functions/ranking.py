@@ -9,6 +9,7 @@ at most ``slices + groups`` rows, so broadcasting it is safe whatever the input
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,21 +22,20 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-# Most slices a sort is cut into; more would only lengthen the slice expression.
-MAX_SLICES = 256
+# Up to so many cut points are compared one by one; more are looked up in two steps.
+FEW_BOUNDS = 64
 
 
 def slice_bounds(df: DataFrame, slice_key: Column, slices: int, accuracy: int = 10000) -> list:
     """Up to ``slices - 1`` ascending cut points of ``slice_key`` from a one-pass quantile sketch.
 
     They only balance the work; results never depend on them. They are collected once
-    (a bounded list) so every later use of the slice number is a pure function of the row.
+    (as many as there are slices) so every later use of the slice number is a pure function of the row.
     """
-    slices = min(slices, MAX_SLICES)
     if slices <= 1:
         return []
     probs = [i / slices for i in range(1, slices)]
-    row = df.agg(F.percentile_approx(slice_key, probs, accuracy).alias("b")).first()
+    row = df.agg(F.percentile_approx(slice_key, probs, max(accuracy, 10 * slices)).alias("b")).first()
     values = [v for v in (row["b"] or []) if v is not None]
     return sorted(set(values))
 
@@ -44,10 +44,22 @@ def slice_of(slice_key: Column, bounds: list) -> Column:
     """Number of cut points at or below the key: 0 .. len(bounds)."""
     if not bounds:
         return F.lit(0)
-    total = F.lit(0)
-    for b in bounds:
-        total = total + F.when(slice_key >= F.lit(b), F.lit(1)).otherwise(F.lit(0))
-    return total
+    if len(bounds) <= FEW_BOUNDS:
+        total = F.lit(0)
+        for b in bounds:
+            total = total + F.when(slice_key >= F.lit(b), F.lit(1)).otherwise(F.lit(0))
+        return total
+    size = math.isqrt(len(bounds) - 1) + 1
+    parts = [bounds[i : i + size] for i in range(0, len(bounds), size)]
+
+    def upto(sorted_values: Column) -> Column:
+        return F.size(F.filter(sorted_values, lambda b: b <= slice_key))
+
+    lists = F.array(*[F.array(*map(F.lit, part)) for part in parts])
+    full = F.array(upto(F.array(*[F.lit(part[-1]) for part in parts])))
+    own = F.transform(full, lambda p: p * size + F.when(p < len(parts), upto(F.get(lists, p))).otherwise(0))
+    # Past the last part, which may be short, every cut point is below the key.
+    return F.coalesce(F.least(F.get(own, F.lit(0)), F.lit(len(bounds))), F.lit(0))
 
 
 def running_sums(
@@ -84,7 +96,10 @@ def running_sums(
         "_slice",
         *[F.coalesce(F.sum(f"_total_{c}").over(before_w), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols],
     )
-    joined = local.join(offsets, on=[*group_cols, "_slice"], how="inner")
+    # Null is a group of its own, so the totals are matched null-safe.
+    own = offsets.select(*[F.col(c).alias(f"_own_{c}") for c in [*group_cols, "_slice"]], *[f"_offset_{c}" for c in sum_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"_own_{c}")) for c in [*group_cols, "_slice"]]
+    joined = local.join(own, on=same, how="inner")
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_local_{c}") + F.col(f"_offset_{c}")).alias(f"{c}{suffix}") for c in sum_cols],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from callwise.functions.scalars import attach_row
@@ -100,6 +100,28 @@ def standardize(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), pr
     )
 
 
+def scale_only(df: DataFrame, cols: Sequence[str], deviations: dict[str, float]) -> DataFrame:
+    """Each of ``cols`` divided by its deviation, not centred, so that zeros stay zero."""
+    return df.withColumns({c: F.col(c).cast("double") / F.lit(deviations[c]) for c in cols})
+
+
+def sparse_vectors(df: DataFrame, slots: Sequence[Row], deviations: dict[str, float], keep: Sequence[str]) -> DataFrame:
+    """``keep``, and each row as the ascending ``slots`` that are not zero and their ``values``.
+
+    ``slots`` are rows of :func:`feature_slots`. A level has 1 in its slot and an unseen level or a null none;
+    numbers are divided by their deviation."""
+    levels: dict[str, list] = {}
+    for s in slots:
+        if s["level"] is not None:
+            levels.setdefault(s["source_column"], []).extend([F.lit(s["level"]), F.lit(s["slot"])])
+    numbers = {s["source_column"]: s["slot"] for s in slots if s["level"] is None}
+    cells = [F.struct(F.element_at(F.create_map(*pairs), F.col(c)).alias("slot"), F.lit(1.0).alias("value")) for c, pairs in levels.items()]
+    cells += [F.struct(F.lit(slot).alias("slot"), F.col(c).alias("value")) for c, slot in numbers.items()]
+    filled = F.filter(F.array(*cells), lambda x: x["slot"].isNotNull() & (x["value"] != 0))
+    rows = scale_only(df, list(numbers), deviations).select(*keep, filled.alias("_cells"))
+    return rows.select(*keep, F.col("_cells.slot").alias("slots"), F.col("_cells.value").alias("values"))
+
+
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Balanced weight n / (2 * rows of the class) per label present."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

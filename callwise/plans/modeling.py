@@ -14,6 +14,7 @@ from callwise.operators import evaluation as E
 from callwise.operators import features as FE
 from callwise.operators import models as M
 from callwise.operators import splits as S
+from callwise.operators.neighbours import indexed_knn_scores
 from callwise.plans.inputs import copy_setting, curated, model_frame
 from callwise.presets import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS, TOP7
 from callwise.session import scratch_path
@@ -216,6 +217,35 @@ def decision_tree_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prob_prediction(model.score(test, "prob"))
 
 
+def feature_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored sparse matrix of all complete contacts, and its stored slots with each number's deviation.
+
+    Levels and deviations come from the training rows alone."""
+    path = scratch_path(spark, "feature_matrix")
+    _complete(split_frame(spark, data_dir), MODEL_INPUTS).write.parquet(f"{path}/inputs")
+    frame = spark.read.parquet(f"{path}/inputs")
+    train = frame.where(F.col("split") == "train")
+    slots = FE.feature_slots(FE.category_levels(train, CATEGORICAL_INPUTS), CATEGORICAL_INPUTS, NUMERIC_INPUTS).orderBy("slot").collect()
+    deviations = {c: s for c, (_, s) in FE.scaling_stats(train, NUMERIC_INPUTS).items()}
+    named = [(*s, deviations.get(s["source_column"])) for s in slots]
+    spark.createDataFrame(named, "slot int, name string, source_column string, level string, deviation double").coalesce(1).write.parquet(f"{path}/slots")
+    FE.sparse_vectors(frame, slots, deviations, ["contact_id", "label", "split"]).write.parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows"), spark.read.parquet(f"{path}/slots")
+
+
+def encoded_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete contact as a sparse vector: category levels as indicators, numbers scaled but not centred."""
+    return feature_matrix(spark, data_dir)[0]
+
+
+def knn_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-nearest-neighbour scores for held-out contacts on all 19 inputs, encoded and scaled without centring."""
+    matrix, slots = feature_matrix(spark, data_dir)
+    columns = [-1 if s["level"] is None else CATEGORICAL_INPUTS.index(s["source_column"]) for s in slots.orderBy("slot").collect()]
+    parts = [matrix.where(F.col("split") == part) for part in ("train", "test")]
+    return _prob_prediction(indexed_knn_scores(*parts, columns, k=10))
+
+
 def gaussian_nb_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian naive Bayes on an indicator per level of the categorical inputs and the raw numeric ones."""
     train, test = _all19_split(spark, data_dir)
