@@ -15,6 +15,7 @@ from callwise.operators import features as FE
 from callwise.operators import models as M
 from callwise.operators import splits as S
 from callwise.operators.neighbours import indexed_knn_scores
+from callwise.operators.trees import forest_gains, tree_scores
 from callwise.plans.inputs import copy_setting, curated, model_frame
 from callwise.presets import CATEGORICAL_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS, TOP7
 from callwise.session import scratch_path
@@ -209,12 +210,10 @@ def _all19_split(spark: SparkSession, data_dir: str):
 
 
 def decision_tree_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class-balanced tree on all 19 inputs, grown until 20 rows a leaf stop it; held-out leaf shares.
-
-    Depth ends at 30, MLlib's limit."""
-    train, test = _all19_split(spark, data_dir)
-    model = M.fit_decision_tree(train, ALL19, max_depth=30, min_leaf=20, max_bins=512, class_weight="balanced")
-    return _prob_prediction(model.score(test, "prob"))
+    """Class-balanced tree on all 19 inputs, grown until only 20 rows a leaf or purity stop it; held-out leaf shares."""
+    matrix, slots = feature_matrix(spark, data_dir)
+    parts = [matrix.where(F.col("split") == part) for part in ("train", "test")]
+    return _prob_prediction(tree_scores(*parts, slots.count(), least=20))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -281,10 +280,14 @@ def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impurity importance of each encoded slot from a 200-tree random forest."""
-    frame = _complete(model_frame(spark, data_dir), MODEL_INPUTS)
-    model = M.fit_random_forest(frame, ALL19, n_trees=200, vocabulary=model_frame(spark, data_dir))
-    return _ranked_importances(spark, model.importances())
+    """Impurity importance of each encoded slot from a random forest of 200 fully grown trees."""
+    frame = model_frame(spark, data_dir)
+    slots = FE.feature_slots(FE.category_levels(frame, CATEGORICAL_INPUTS), CATEGORICAL_INPUTS, NUMERIC_INPUTS).orderBy("slot").collect()
+    path = scratch_path(spark, "forest-rows")
+    rows = FE.sparse_vectors(_complete(frame, MODEL_INPUTS), slots, dict.fromkeys(NUMERIC_INPUTS, 1.0), ["contact_id", "label"])
+    rows.write.parquet(path)
+    gains = {r["slot"]: r["importance"] for r in forest_gains(spark.read.schema(rows.schema).parquet(path), len(slots)).collect()}
+    return _ranked_importances(spark, [(s["name"], gains.get(s["slot"], 0.0)) for s in slots])
 
 
 def _ranked_importances(spark: SparkSession, pairs) -> DataFrame:
