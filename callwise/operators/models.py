@@ -4,7 +4,8 @@ Categorical inputs are one-hot encoded with one slot per training level in code-
 order (none dropped; unseen levels and nulls encode as all zeros). Numeric inputs enter
 raw or standardised by the training mean and population deviation. Logistic models
 minimise the (weighted) sum of log-losses plus ||w||^2 / (2C) with an unpenalised
-intercept; they are fitted by distributed Newton iterations (``newton``). Tree models use MLlib.
+intercept; they are fitted by distributed Newton iterations (``newton``). Trees of
+bounded depth use MLlib; ``trees`` grows unlimited ones and ``boosting`` boosted ones.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -306,32 +306,6 @@ def fit_random_forest(
     return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [forest]).fit(data), spec)
 
 
-def fit_gradient_boosting(
-    train: DataFrame,
-    spec: FeatureSpec,
-    label: str = "label",
-    n_trees: int = 100,
-    max_depth: int = 3,
-    step: float = 0.1,
-    max_bins: int = 64,
-    seed: int = 42,
-    vocabulary: DataFrame | None = None,
-) -> FittedModel:
-    """Log-loss gradient boosting of shallow regression trees."""
-    data = train.withColumn("_label", F.col(label).cast("double"))
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol="_label",
-        maxIter=n_trees,
-        maxDepth=max_depth,
-        stepSize=step,
-        lossType="logistic",
-        maxBins=max_bins,
-        seed=seed,
-    )
-    return FittedModel(Pipeline(stages=encoding_stages(data, spec, vocabulary=vocabulary) + [gbt]).fit(data), spec)
-
-
 def gaussian_nb_scores(
     train: DataFrame, test: DataFrame, features: Sequence[str], label: str = "label", prob_col: str = "prob"
 ) -> DataFrame:

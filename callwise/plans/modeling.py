@@ -14,6 +14,7 @@ from callwise.operators import evaluation as E
 from callwise.operators import features as FE
 from callwise.operators import models as M
 from callwise.operators import splits as S
+from callwise.operators.boosting import BoostedTrees, fit_boosting
 from callwise.operators.neighbours import indexed_knn_scores
 from callwise.operators.trees import forest_gains, tree_scores
 from callwise.plans.inputs import copy_setting, curated, model_frame
@@ -298,20 +299,21 @@ def _ranked_importances(spark: SparkSession, pairs) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def boosting_model(spark: SparkSession, data_dir: str):
-    """Log-loss boosting (100 trees of depth 3, rate 0.1) on the train part, with its test rows."""
-    frame = _complete(split_frame(spark, data_dir), MODEL_INPUTS).cache()
-    train = frame.where(F.col("split") == "train")
-    test = frame.where(F.col("split") == "test")
-    model = M.fit_gradient_boosting(train, ALL19, vocabulary=model_frame(spark, data_dir))
-    return model, test
+def boosting_model(spark: SparkSession, data_dir: str) -> tuple[BoostedTrees, list[tuple[str, float]], DataFrame]:
+    """Log-loss boosting (100 trees of depth 3, rate 0.1) on the train part, each slot's importance, and the test rows."""
+    matrix, slots = feature_matrix(spark, data_dir)
+    names = {r["slot"]: r["name"] for r in slots.collect()}
+    model = fit_boosting(matrix.where(F.col("split") == "train"), len(names))
+    total = model.gains.sum() or 1.0
+    gains = {names[i]: float(g) / total for i, g in enumerate(model.gains)}
+    every = [r["name"] for r in feature_slot_names(spark, data_dir).collect()]
+    return model, [(name, gains.get(name, 0.0)) for name in every], matrix.where(F.col("split") == "test")
 
 
 def boosting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each encoded slot from gradient boosting, with its holdout AUC."""
-    model, test = boosting_model(spark, data_dir)
-    ranked = _ranked_importances(spark, model.importances())
-    return attach_row(ranked, _auc(model.score(test, "score")), how="left")
+    model, importances, test = boosting_model(spark, data_dir)
+    return attach_row(_ranked_importances(spark, importances), _auc(model.score(test, ["label"], "score")), how="left")
 
 
 def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,8 +86,8 @@ def select_source_columns(spark: SparkSession, data_dir: str, importance_table:
     if importance_table is not None:
         ranked = [(r["name"], r["importance"]) for r in importance_table.orderBy("rank").limit(60).collect()]
     else:
-        model, _ = MD.boosting_model(spark, data_dir)
-        ranked = sorted(model.importances(), key=lambda t: (-t[1], t[0]))[:60]
+        _, importances, _ = MD.boosting_model(spark, data_dir)
+        ranked = sorted(importances, key=lambda t: (-t[1], t[0]))[:60]
     slots = {r["name"]: r["source_column"] for r in MD.feature_slot_names(spark, data_dir).collect()}
     columns: list[str] = []
     for name, _ in ranked:
