@@ -119,19 +119,42 @@ def ingest_counts(raw: DataFrame, key: str = CONTACT_KEY, version: str = VERSION
     )
 
 
+MANIFEST_SCHEMA = "version long, bucket int, path string"
+
+
+def curated_files(spark: SparkSession, path: str) -> list[tuple[int, int, str]]:
+    """(version, bucket, folder) of each bucket of the curated table's current version."""
+    listed = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest").collect()
+    last = max(r["version"] for r in listed)
+    return sorted((r["version"], r["bucket"], r["path"]) for r in listed if r["version"] == last)
+
+
+def add_version(spark: SparkSession, path: str, version: int, folders: dict[int, str]) -> None:
+    """Makes the bucket ``folders`` the curated table's current version.
+
+    The list is one file, so readers see the version before or this one, and nothing in between."""
+    rows = [(version, bucket, folder) for bucket, folder in sorted(folders.items())]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/manifest")
+
+
+def write_buckets(rows: DataFrame, path: str, buckets: int) -> dict[int, str]:
+    """Write rows as parquet into a new folder, one folder for each hash bucket of contact_id that holds any."""
+    bucket = F.pmod(F.xxhash64(CONTACT_KEY), F.lit(buckets)).cast("int")
+    rows.withColumn("bucket", bucket).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    written = rows.sparkSession.read.schema(T.StructType([*rows.schema.fields, T.StructField("bucket", T.IntegerType())])).parquet(path)
+    return {r["bucket"]: f"{path}/bucket={r['bucket']}" for r in written.select("bucket").distinct().collect()}
+
+
 def write_curated(curated: DataFrame, path: str, buckets: int = 64) -> None:
-    """Write curated contacts as parquet, hash-partitioned into ``buckets`` folders by contact_id.
+    """Write curated contacts as the first version of a table of immutable files.
 
-    The bucket folders let later merges rewrite only the buckets a batch of arrivals touches.
-    """
-    (
-        curated.withColumn("bucket", F.pmod(F.xxhash64(CONTACT_KEY), F.lit(buckets)).cast("int"))
-        .repartition("bucket")
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    They are spread over ``buckets`` folders by contact_id, so that a merge rewrites only those it touches. An
+    empty table keeps one empty folder."""
+    folders = write_buckets(curated, f"{path}/first", buckets)
+    add_version(curated.sparkSession, path, 1, folders or {0: f"{path}/first"})
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("bucket")
+def read_curated(spark: SparkSession, path: str, schema: T.StructType = CONTACT_LOG_SCHEMA, buckets: list[int] | None = None) -> DataFrame:
+    """The curated table's current version, or the given ``buckets`` of it."""
+    folders = [folder for _, bucket, folder in curated_files(spark, path) if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
