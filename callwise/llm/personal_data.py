@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callwise.llm.arrays import slices
 from callwise.llm.tables import stored
 from callwise.sources.tables import read_table
 
@@ -70,7 +71,13 @@ def loose_spans(text: str) -> list[tuple[int, int, int]]:
 def identifiers(text: Column) -> Column:
     """Every strict span (``seed``) and every loose one beside them, with the word before it; null has none."""
 
+    fields = [("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()), ("seed", pa.bool_()), ("before", pa.string()), ("value", pa.string())]
+
     def run(texts: pa.Array) -> pa.Array:
+        parts = [found_in(texts[a:b]) for a, b in slices(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct(fields)))
+
+    def found_in(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
             text = text or ""
@@ -82,7 +89,6 @@ def identifiers(text: Column) -> Column:
                 word = text[max(0, a - 40) : a].split()[-1:]
                 rows.append({"kind": k, "start": a, "stop": b, "seed": seed, "before": word[0] if word else "", "value": text[a : min(b, a + 64)]})
             out.append(rows)
-        fields = [("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()), ("seed", pa.bool_()), ("before", pa.string()), ("value", pa.string())]
         return pa.array(out, pa.list_(pa.struct(fields)))
 
     return F.arrow_udf(run, SPANS)(text)
@@ -138,19 +144,23 @@ def masked(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataF
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, extras in batches:
-            out = []
-            for text, extra in zip(texts.to_pylist(), extras.to_pylist()):
-                if text is None:
-                    out.append(None)
-                    continue
-                spans = sorted([(a, b, k) for k, a, b in strict_spans(text)] + [(s["start"], s["stop"], s["kind"]) for s in extra or ()])
-                parts, at = [], 0
-                for a, b, k in spans:
-                    if a >= at:
-                        parts += [text[at:a], f"<{KINDS[k].upper()}>"]
-                    at = max(at, b)
-                out.append("".join([*parts, text[at:]]))
-            yield pa.array(out, pa.string())
+            parts = [replaced(texts[a:b], extras[a:b]) for a, b in slices(texts)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def replaced(texts: pa.Array, extras: pa.Array) -> pa.Array:
+        out = []
+        for text, extra in zip(texts.to_pylist(), extras.to_pylist()):
+            if text is None:
+                out.append(None)
+                continue
+            spans = sorted([(a, b, k) for k, a, b in strict_spans(text)] + [(s["start"], s["stop"], s["kind"]) for s in extra or ()])
+            parts, at = [], 0
+            for a, b, k in spans:
+                if a >= at:
+                    parts += [text[at:a], f"<{KINDS[k].upper()}>"]
+                at = max(at, b)
+            out.append("".join([*parts, text[at:]]))
+        return pa.array(out, pa.string())
 
     clean = F.arrow_udf(run, "string")
     joined = docs.join(more, F.col(doc_id) == F.col("_id"), "left").withColumn(text, clean(F.col(text), F.col("_more")))
