@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from callwise.functions.scalars import attach_row
 from callwise.operators.features import scaling_stats
-from callwise.operators.newton import fit_logistic_newton
+from callwise.operators.newton import fit_logistic_newton, fit_logistics_newton
 
 
 def balanced_weight_map(df: DataFrame, label: str = "label") -> dict[int, float]:
@@ -108,6 +108,12 @@ def slot_names(model: PipelineModel, spec: FeatureSpec) -> list[str]:
     return names
 
 
+def slot_widths(model: PipelineModel, spec: FeatureSpec) -> list[int]:
+    """How many encoded slots each input has: its levels, or one for a number."""
+    levels = [len(labels) for stage in model.stages if hasattr(stage, "labelsArray") and spec.categorical for labels in stage.labelsArray]
+    return levels + [1] * len(spec.numeric)
+
+
 MODEL_SCHEMA = "categorical array<string>, numeric array<string>, scale_numeric boolean, intercept double, coef array<double>"
 
 
@@ -149,6 +155,22 @@ class FittedModel:
     def slot_names(self) -> list[str]:
         return slot_names(self.pipeline, self.spec)
 
+    def shares(self, df: DataFrame, shares_col: str = "shares") -> DataFrame:
+        """Append what each input adds to the log-odds of a linear model, in the order of ``inputs``."""
+        coefs = F.array(*[F.lit(float(c)) for c in self.coef])
+        products = F.zip_with(vector_to_array(F.col("features")), coefs, lambda x, c: x * c)
+        widths = slot_widths(self.pipeline, self.spec)
+        starts = np.concatenate([[0], np.cumsum(widths)[:-1]]) + 1
+        parts = [
+            F.aggregate(F.slice("_products", int(at), int(n)), F.lit(0.0), lambda a, v: a + v) if n else F.lit(0.0)
+            for at, n in zip(starts, widths)
+        ]
+        return self.pipeline.transform(df).withColumn("_products", products).select(*df.columns, F.array(*parts).alias(shares_col))
+
+    @property
+    def inputs(self) -> list[str]:
+        return [*self.spec.categorical, *self.spec.numeric]
+
     def terms(self) -> list[tuple[str, float]]:
         """('intercept', b0) then one (slot name, coefficient) per slot, for linear models."""
         return [("intercept", float(self.intercept))] + [(n, float(v)) for n, v in zip(self.slot_names(), self.coef)]
@@ -206,6 +228,60 @@ def fit_logistic(
     return FittedModel(enc, spec, intercept=b0, coef=b, iterations=it)
 
 
+@dataclass
+class LogisticVariants:
+    """Logistic models that share one encoding; a slot that a variant does not use has the coefficient 0."""
+
+    pipeline: PipelineModel
+    intercepts: list[float]
+    coefs: list[np.ndarray]
+
+    def score(self, df: DataFrame, probs_col: str = "probs") -> DataFrame:
+        """Append an array with each variant's P(label = 1)."""
+        terms = F.array(*[F.array(*[F.lit(float(c)) for c in (b0, *coef)]) for b0, coef in zip(self.intercepts, self.coefs)])
+        slots = F.concat(F.array(F.lit(1.0)), vector_to_array(F.col("features")))
+        encoded = self.pipeline.transform(df).withColumn("_slots", slots)
+
+        def probability(coefs: F.Column) -> F.Column:
+            z = F.aggregate(F.zip_with("_slots", coefs, lambda x, c: x * c), F.lit(0.0), lambda a, v: a + v)
+            return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
+
+        return encoded.select(*df.columns, F.transform(terms, probability).alias(probs_col))
+
+
+def fit_logistic_variants(
+    train: DataFrame,
+    spec: FeatureSpec,
+    weights: Sequence[F.Column],
+    inputs: Sequence[Sequence[str] | None] | None = None,
+    label: str = "label",
+    C: float = 1.0,
+) -> LogisticVariants:
+    """Fits like :func:`fit_logistic` on the same rows, all in the passes of one.
+
+    ``weights`` has each variant's weight of a row (0 leaves the row out) and ``inputs`` the columns that it
+    uses (None: all of ``spec``). Numbers are standardised over all rows, so variants that leave rows out
+    need a spec with raw numbers. A level that a variant never sees gets the coefficient 0, as in a fit without it.
+    """
+    enc = Pipeline(stages=encoding_stages(train, spec)).fit(train)
+    owners = np.repeat([*spec.categorical, *spec.numeric], slot_widths(enc, spec))
+    cols = [None if used is None else np.flatnonzero(np.isin(owners, list(used))) for used in inputs or [None] * len(weights)]
+    encoded = enc.transform(train.withColumn("_weights", F.array(*[w.cast("double") for w in weights]))).select(
+        vector_to_array(F.col("features")).alias("_x"), F.col(label).cast("double").alias("_y"), "_weights"
+    )
+    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = fit_logistics_newton(encoded, "_x", "_y", len(owners), "_weights", l2=1.0 / C, cols=cols)
+    finally:
+        encoded.unpersist()
+    coefs = []
+    for used, (_, slopes, _) in zip(cols, fits):
+        coef = np.zeros(len(owners))
+        coef[slice(None) if used is None else used] = slopes
+        coefs.append(coef)
+    return LogisticVariants(enc, [b0 for b0, _, _ in fits], coefs)
+
+
 def fit_logistic_grouped(
     train: DataFrame,
     spec: FeatureSpec,

@@ -14,43 +14,46 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def _partials(df: DataFrame, features: str, label: str, weight: str | None, beta: np.ndarray, cols: Sequence[int] | None):
-    d1 = len(beta)
-    idx = None if cols is None else np.asarray(cols, dtype=int)
+def _partials(df: DataFrame, features: str, label: str, weights: str | None, betas: Sequence[np.ndarray], cols: Sequence[Sequence[int] | None]):
+    """(gradient, Hessian, loss) of several fits, summed in one pass over the rows.
+
+    ``weights`` is a column with an array of one weight per fit, or None."""
+    subsets = [None if c is None else np.asarray(c, dtype=int) for c in cols]
+    sizes = [len(beta) for beta in betas]
 
     def run(batches):
-        g = np.zeros(d1)
-        h = np.zeros((d1, d1))
-        loss = 0.0
+        sums = [(np.zeros(d1), np.zeros((d1, d1)), np.zeros(1)) for d1 in sizes]
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            x = np.stack(pdf[features].to_numpy())
-            if idx is not None:
-                x = x[:, idx]
-            x1 = np.hstack([np.ones((len(x), 1)), x])
-            y = pdf[label].to_numpy(dtype=float)
-            w = pdf[weight].to_numpy(dtype=float) if weight else np.ones(len(x))
-            z = x1 @ beta
-            p = 1.0 / (1.0 + np.exp(-z))
-            g += x1.T @ (w * (p - y))
-            h += (x1 * (w * p * (1.0 - p))[:, None]).T @ x1
-            loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-        yield pd.DataFrame({"g": [g.tobytes()], "h": [h.ravel().tobytes()], "loss": [loss]})
-
-    parts = df.mapInPandas(run, "g binary, h binary, loss double")
-    zero = (np.zeros(d1), np.zeros(d1 * d1), 0.0)
-
-    def seq(acc, row):
-        return (acc[0] + np.frombuffer(row["g"]), acc[1] + np.frombuffer(row["h"]), acc[2] + row["loss"])
-
-    def comb(a, b):
-        return (a[0] + b[0], a[1] + b[1], a[2] + b[2])
-
-    g, h, loss = parts.rdd.treeAggregate(zero, seq, comb, depth=2)
-    return g, h.reshape(d1, d1), loss
+            every = np.hstack([np.ones((len(pdf), 1)), np.stack(pdf[features].to_numpy())])
+            target = pdf[label].to_numpy(dtype=float)
+            given = np.stack(pdf[weights].to_numpy()) if weights else np.ones((len(pdf), len(betas)))
+            for i, (beta, subset, (g, h, loss)) in enumerate(zip(betas, subsets, sums)):
+                x, y, w = every, target, given[:, i]
+                if subset is not None:
+                    x = x[:, np.concatenate([[0], subset + 1])]
+                if not w.all():
+                    x, y, w = x[w != 0], y[w != 0], w[w != 0]
+                z = x @ beta
+                p = 1.0 / (1.0 + np.exp(-z))
+                g += x.T @ (w * (p - y))
+                h += (x * (w * p * (1.0 - p))[:, None]).T @ x
+                loss += np.sum(w * (np.logaddexp(0.0, z) - y * z))
+        yield pd.DataFrame({"sums": [np.concatenate([part.ravel() for fit in sums for part in fit]).tobytes()]})
+
+    parts = df.mapInPandas(run, "sums binary")
+    zero = np.zeros(sum(d1 + d1 * d1 + 1 for d1 in sizes))
+    total = parts.rdd.treeAggregate(zero, lambda acc, row: acc + np.frombuffer(row["sums"]), lambda a, b: a + b, depth=2)
+    out, at = [], 0
+    for d1 in sizes:
+        g, h, loss = np.split(total[at : at + d1 + d1 * d1 + 1], [d1, d1 + d1 * d1])
+        out.append((g, h.reshape(d1, d1), float(loss[0])))
+        at += d1 + d1 * d1 + 1
+    return out
 
 
 def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str | None, beta: np.ndarray, remap: np.ndarray):
@@ -117,6 +120,67 @@ def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str |
     return g, h.reshape(d1, d1), loss
 
 
+class _Descent:
+    """The Newton steps of one fit: where it is, and whether it has arrived."""
+
+    def __init__(self, beta: np.ndarray, l2: float, tol: float):
+        self.beta = beta
+        self.penalty = np.full(len(beta), float(l2))
+        self.penalty[0] = 0.0
+        self.tol = tol
+        self.passes = 0
+        self.done = False
+        self.step = self.last_beta = self.last_objective = None
+
+    def update(self, g: np.ndarray, h: np.ndarray, loss: float) -> None:
+        """Moves on by the sums taken at ``beta``. A step that raised the objective is halved instead."""
+        self.passes += 1
+        objective = loss + 0.5 * float(np.sum(self.penalty * self.beta * self.beta))
+        if self.last_objective is not None and objective > self.last_objective + 1e-12 * max(1.0, abs(self.last_objective)):
+            self.step = self.step / 2.0
+            self.done = bool(np.max(np.abs(self.step)) < self.tol)
+            self.beta = self.last_beta if self.done else self.last_beta - self.step
+            return
+        g = g + self.penalty * self.beta
+        h = h + np.diag(self.penalty)
+        try:
+            self.step = np.linalg.solve(h, g)
+        except np.linalg.LinAlgError:
+            self.step = np.linalg.lstsq(h, g, rcond=None)[0]
+        self.last_objective, self.last_beta = objective, self.beta
+        self.beta = self.beta - self.step
+        small = np.max(np.abs(self.step)) < self.tol * max(1.0, float(np.max(np.abs(self.beta))))
+        self.done = bool(small or float(g @ self.step) < 1e-14 * abs(objective))
+
+
+def fit_logistics_newton(
+    df: DataFrame,
+    features: str,
+    label: str,
+    n_features: int,
+    weights: str | None = None,
+    l2: float = 1.0,
+    cols: Sequence[Sequence[int] | None] = (None,),
+    max_iter: int = 100,
+    tol: float = 1e-9,
+) -> list[tuple[float, np.ndarray, int]]:
+    """Several fits like :func:`fit_logistic_newton` at once: as many passes over the rows as the slowest one takes.
+
+    ``cols`` holds each fit's features (None: all), and ``weights`` names an array column with each fit's weight
+    of the row; rows of weight 0 are no part of a fit. Returns (intercept, slopes, passes) for each.
+    """
+    fits = [_Descent(np.zeros(1 + (n_features if c is None else len(c))), l2, tol) for c in cols]
+    for _ in range(max_iter):
+        # Finished fits are summed again at their final place, so that the weights keep their positions.
+        sums = _partials(df, features, label, weights, [f.beta for f in fits], cols)
+        for fit, parts in zip(fits, sums):
+            if not fit.done:
+                fit.update(*parts)
+        if all(f.done for f in fits):
+            return [(float(f.beta[0]), f.beta[1:], f.passes) for f in fits]
+    raise RuntimeError(f"a logistic fit did not converge in {max_iter} passes")
+
+
 def fit_logistic_newton(
     df: DataFrame,
     features: str,
@@ -142,38 +206,15 @@ def fit_logistic_newton(
     errors do; a fit that is not there after ``max_iter`` passes is an error.
     """
     d = len(cols) if cols is not None else n_features
-    beta = np.zeros(d + 1) if init is None else np.asarray(init, dtype=float).copy()
-    penalty = np.full(d + 1, float(l2))
-    penalty[0] = 0.0
-    prev_obj = None
-    prev_beta = None
-    step = None
-    it = 0
-    for it in range(1, max_iter + 1):
+    fit = _Descent(np.zeros(d + 1) if init is None else np.asarray(init, dtype=float).copy(), l2, tol)
+    remap = np.full(n_features, d + 1, dtype=np.int64)
+    remap[np.asarray(cols if cols is not None else range(n_features), dtype=np.int64)] = np.arange(1, d + 1)
+    rows = df if indicator or weight is None else df.withColumn(weight, F.array(F.col(weight).cast("double")))
+    while not fit.done:
+        if fit.passes == max_iter:
+            raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
         if indicator:
-            remap = np.full(n_features, d + 1, dtype=np.int64)
-            remap[np.asarray(cols if cols is not None else range(n_features), dtype=np.int64)] = np.arange(1, d + 1)
-            g, h, loss = _partials_indicator(df, features, label, weight, beta, remap)
+            fit.update(*_partials_indicator(df, features, label, weight, fit.beta, remap))
         else:
-            g, h, loss = _partials(df, features, label, weight, beta, cols)
-        obj = loss + 0.5 * float(np.sum(penalty * beta * beta))
-        if prev_obj is not None and obj > prev_obj + 1e-12 * max(1.0, abs(prev_obj)):
-            step = step / 2.0
-            beta = prev_beta - step
-            if np.max(np.abs(step)) < tol:
-                beta = prev_beta
-                break
-            continue
-        g = g + penalty * beta
-        h = h + np.diag(penalty)
-        try:
-            step = np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-        prev_obj, prev_beta = obj, beta
-        beta = beta - step
-        if np.max(np.abs(step)) < tol * max(1.0, float(np.max(np.abs(beta)))) or float(g @ step) < 1e-14 * abs(obj):
-            break
-    else:
-        raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
-    return float(beta[0]), beta[1:], it
+            fit.update(*_partials(rows, features, label, weight, [fit.beta], [cols])[0])
+    return float(fit.beta[0]), fit.beta[1:], fit.passes

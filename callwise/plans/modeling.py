@@ -23,6 +23,7 @@ from callwise.session import scratch_path
 from callwise.sources.tables import read_table
 
 SEED = 42
+FOLDS = 5
 ALL19 = M.FeatureSpec(list(CATEGORICAL_INPUTS), list(NUMERIC_INPUTS), scale_numeric=False)
 ALL19_SCALED = M.FeatureSpec(list(CATEGORICAL_INPUTS), list(NUMERIC_INPUTS), scale_numeric=True)
 TOP7_SCALED = M.FeatureSpec([], list(TOP7), scale_numeric=True)
@@ -319,19 +320,21 @@ def boosting_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_val_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold scores of the balanced all-19 logistic for every complete training row, and pooled AUC.
 
-    Each fold's model refits its encoding on the other four folds.
+    The five models are fitted in the same passes; each gives the rows of its own fold the weight 0.
     """
     frame = split_frame(spark, data_dir)
     train = _complete(frame.where(F.col("split") == "train"), MODEL_INPUTS).drop("split")
-    folded = S.stratified_folds(train, k=5, seed=SEED).cache()
-    parts = []
-    for f in range(5):
-        model = M.fit_logistic(folded.where(F.col("fold") != f), ALL19, class_weight="balanced")
-        parts.append(model.score(folded.where(F.col("fold") == f), "oof_prob").select("contact_id", "label", "fold", "oof_prob"))
-    oof = parts[0]
-    for p in parts[1:]:
-        oof = oof.unionByName(p)
-    oof = oof.cache()
+    path = scratch_path(spark, "contacts-by-fold")
+    S.stratified_folds(train, k=FOLDS, seed=SEED).write.parquet(path)
+    folded = spark.read.parquet(path)
+    counts = {(r["fold"], r["label"]): r["count"] for r in folded.groupBy("fold", "label").count().collect()}
+    weights = []
+    for fold in range(FOLDS):
+        others = {c: sum(n for (f, label), n in counts.items() if f != fold and label == c) for c in (0, 1)}
+        balanced = {c: sum(others.values()) / (2.0 * n) for c, n in others.items() if n}
+        weights.append(F.when(F.col("fold") != fold, M.weight_column(balanced)).otherwise(0.0))
+    models = M.fit_logistic_variants(folded, ALL19, weights)
+    oof = models.score(folded, "_probs").withColumn("oof_prob", F.element_at("_probs", F.col("fold") + 1))
     pooled = _auc(oof, "oof_prob").select(F.col("test_auc").alias("pooled_auc"))
     return attach_row(oof, pooled, how="left").select("contact_id", "fold", "oof_prob", "pooled_auc")
 
@@ -370,14 +373,12 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-7 logistic refitted with positive weights 1..5; the best recall (then precision) is flagged."""
     train, test = _top7_split(spark, data_dir)
-    rows = None
-    for w in (1, 2, 3, 4, 5):
-        model = M.fit_logistic(train, TOP7_SCALED, class_weight={0: 1.0, 1: float(w)})
-        scored = model.score(test, "score").withColumn("_g", F.lit(w))
-        auc = E.roc_auc(scored, ["_g"], "label", "score").select("_g", "auc")
-        met = E.binary_metrics(scored, ["_g"], "label", "score", 0.5).select("_g", "accuracy", "precision", "recall", "f1")
-        part = auc.join(met, "_g").withColumnRenamed("_g", "weight")
-        rows = part if rows is None else rows.unionByName(part)
+    positive = (1, 2, 3, 4, 5)
+    models = M.fit_logistic_variants(train, TOP7_SCALED, [M.weight_column({0: 1.0, 1: float(w)}) for w in positive])
+    scored = models.score(test, "_probs").select("label", F.posexplode("_probs").alias("_i", "score"))
+    scored = scored.withColumn("weight", F.col("_i") + positive[0])
+    auc = E.roc_auc(scored, ["weight"], "label", "score").select("weight", "auc")
+    rows = auc.join(E.binary_metrics(scored, ["weight"], "label", "score", 0.5), "weight")
     from pyspark.sql import Window
 
     w_best = Window.orderBy(F.col("recall").desc(), F.col("precision").desc(), F.col("weight").asc())

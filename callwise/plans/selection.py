@@ -103,6 +103,14 @@ def select_source_columns(spark: SparkSession, data_dir: str, importance_table:
     return attach_row(rows, _test_auc(refit, test), how="left")
 
 
+def _subset_aucs(train: DataFrame, test: DataFrame, subsets: list[list[str]], weight: F.Column) -> DataFrame:
+    """(_i, test_auc): the holdout AUC of a logistic on each subset of the inputs, all fitted in the same passes."""
+    every = [c for c in MODEL_INPUTS if any(c in cols for cols in subsets)]
+    models = M.fit_logistic_variants(train, _spec(every), [weight] * len(subsets), subsets)
+    scored = models.score(test, "_probs").select("label", F.posexplode("_probs").alias("_i", "score"))
+    return E.roc_auc(scored, ["_i"], "label", "score").select("_i", F.col("auc").alias("test_auc"))
+
+
 TOP_K = [5, 8, 12, 15, 19]
 
 
@@ -112,15 +120,10 @@ def top_k_sweep(spark: SparkSession, data_dir: str, ranking_table: DataFrame | N
     ranking = [r["column_name"] for r in ranked.orderBy("rank").collect()]
     train, test = _holdout(spark, data_dir)
     ks = sorted({min(k, len(ranking)) for k in TOP_K})
-    out = None
-    for k in ks:
-        cols = ranking[:k]
-        model = M.fit_logistic(train, _spec(cols), class_weight="balanced")
-        part = _test_auc(model, test).select(
-            F.lit(k).cast("int").alias("k"), F.array(*[F.lit(c) for c in cols]).alias("columns_used"), "test_auc"
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    balanced = M.weight_column(M.balanced_weight_map(train))
+    aucs = _subset_aucs(train, test, [ranking[:k] for k in ks], balanced)
+    used = [(i, k, ranking[:k]) for i, k in enumerate(ks)]
+    return spark.createDataFrame(used, "_i int, k int, columns_used array<string>").join(aucs, "_i", "left").drop("_i")
 
 
 def best_k_model(spark: SparkSession, data_dir: str, sweep_table: DataFrame | None = None):
@@ -150,12 +153,9 @@ FEATURE_SETS = {"top7": TOP7, "all19": MODEL_INPUTS, "manual5": MANUAL5}
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout AUC of an unweighted logistic on the top seven, all nineteen and a manual five."""
     train, test = _holdout(spark, data_dir)
-    out = None
-    for name, cols in FEATURE_SETS.items():
-        model = M.fit_logistic(train, _spec(cols))
-        part = _test_auc(model, test).select(F.lit(name).alias("set_name"), F.lit(len(cols)).alias("n_features"), "test_auc")
-        out = part if out is None else out.unionByName(part)
-    return out
+    aucs = _subset_aucs(train, test, list(FEATURE_SETS.values()), F.lit(1.0))
+    sets = [(i, name, len(cols)) for i, (name, cols) in enumerate(FEATURE_SETS.items())]
+    return spark.createDataFrame(sets, "_i int, set_name string, n_features int").join(aucs, "_i", "left").drop("_i")
 
 
 def rank_rows(df: DataFrame, order) -> DataFrame:

@@ -11,7 +11,7 @@ from callwise.operators import features as FE
 from callwise.operators import models as M
 from callwise.operators import splits as S
 from callwise.operators.knn import knn_scores
-from callwise.operators.selection import mutual_information, recursive_elimination
+from callwise.operators.selection import mutual_information, permutation_drops, recursive_elimination
 from tests.conftest import data_dir
 
 
@@ -197,3 +197,45 @@ def test_response_model_converges_and_tree_ranks(spark):
     fitted = modeling.compare_models(spark, data_dir("sf0.01")).toPandas().set_index("model")
     assert (fitted["auc"] > 0.58).all()
     assert fitted.loc["tree", "auc"] > 0.62
+
+
+def test_variants_equal_separate_fits(planted):
+    df, _ = planted
+    spec = M.FeatureSpec(["cat"], ["x1", "x2"], scale_numeric=False)
+    some = F.col("contact_id") % 3 != 0
+    rare = df.withColumn("cat", F.when((F.col("contact_id") % 30) == 0, "only here").otherwise(F.col("cat")))
+    variants = M.fit_logistic_variants(
+        rare, spec, [F.lit(1.0), F.when(some, M.weight_column({0: 1.0, 1: 3.0})).otherwise(0.0), F.lit(1.0)], [None, None, ["x1", "cat"]]
+    )
+    single = [
+        M.fit_logistic(rare, spec),
+        M.fit_logistic(rare.where(some), spec, class_weight={0: 1.0, 1: 3.0}),
+        M.fit_logistic(rare, M.FeatureSpec(["cat"], ["x1"], scale_numeric=False)),
+    ]
+    probs = np.stack(variants.score(rare).orderBy("contact_id").toPandas()["probs"])
+    for i, model in enumerate(single):
+        expected = model.score(rare).orderBy("contact_id").toPandas()["prob"]
+        assert np.allclose(probs[:, i], expected, atol=1e-7), i
+
+
+@pytest.mark.parametrize("metric", ["accuracy", "auc"])
+def test_permutation_drops_equal_scores_of_shuffled_rows(planted, metric):
+    df, pdf = planted
+    model = M.fit_logistic(df, M.FeatureSpec(["cat"], ["x1"]))
+    got = permutation_drops(model, df, ["cat", "x1", "x2"], metric, repeats=2, seed=5).toPandas().set_index("column_name")
+
+    def measure(rows):
+        scored = model.score(rows).toPandas()
+        if metric == "accuracy":
+            return ((scored["prob"] >= 0.5) == scored["label"]).mean()
+        yes, no = scored.loc[scored["label"] == 1, "prob"].to_numpy(), scored.loc[scored["label"] == 0, "prob"].to_numpy()
+        return ((yes[:, None] > no).mean() + (yes[:, None] == no).mean() / 2)
+
+    base = measure(df)
+    repeats = df.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("repeat"))
+    for column in ("cat", "x1"):
+        shuffled = S.permute_columns(repeats, "contact_id", F.col(column), seed=5, group_cols=["repeat"])
+        drops = [base - measure(shuffled.where(F.col("repeat") == r).withColumn(column, F.col("permuted"))) for r in (0, 1)]
+        assert math.isclose(got.loc[column, "mean_drop"], np.mean(drops), abs_tol=1e-9)
+        assert math.isclose(got.loc[column, "std_drop"], np.std(drops), abs_tol=1e-9)
+    assert got.loc["x2", "mean_drop"] == 0 and sorted(got["rank"]) == [1, 2, 3]
