@@ -19,9 +19,10 @@ from callwise.llm.arrays import ODD, mix
 from callwise.llm.tables import components, stored
 from callwise.sources.tables import read_table
 
-TABLES = 12
-#: Cells are wide enough that vectors with a cosine of 0.93 still share one in most tables' neighbourhoods.
-SCALE = 3.5
+#: Narrow cells keep unrelated vectors apart (about one pair in 700 shares one); with so many tables, 97% of
+#: the pairs with a cosine of 0.93, and nearly all closer ones, still share a cell in one of them.
+TABLES = 24
+SCALE = 6.0
 SIMILARITY = 0.93
 
 
@@ -40,12 +41,11 @@ def cells(vector: Column, tables: int = TABLES, scale: float = SCALE) -> Column:
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            rows = batch.to_pylist()
-            keys = np.zeros((len(rows), 2 * tables), dtype=np.uint64)
-            sizes = np.array([len(r) for r in rows], dtype=np.int64)
+            keys = np.zeros((len(batch), 2 * tables), dtype=np.uint64)
+            sizes = np.asarray(batch.value_lengths())
             for size in np.unique(sizes):
                 own = np.flatnonzero(sizes == size)
-                x = np.array([rows[i] for i in own], dtype=np.float64)
+                x = np.asarray(batch.take(pa.array(own)).flatten()).reshape(len(own), size)
                 rng = np.random.default_rng(8)
                 for t in range(tables):
                     axes = np.linalg.qr(rng.normal(size=(max(size, 8), 8)))[0][:size]
@@ -56,7 +56,7 @@ def cells(vector: Column, tables: int = TABLES, scale: float = SCALE) -> Column:
                         for i in range(8):
                             key = mix(key * ODD + point[:, i])
                         keys[own, 2 * t + half] = key
-            ends = np.arange(len(rows) + 1, dtype=np.int32) * 2 * tables
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * 2 * tables
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel()))
 
     return F.arrow_udf(run, "array<long>")(vector)
@@ -66,8 +66,13 @@ def cosine(a: Column, b: Column) -> Column:
     """Products of vectors of unit length in double precision; of different lengths, 0."""
 
     def run(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = zip(left.to_pylist(), right.to_pylist())
-        return pa.array([float(np.dot(x, y)) if len(x) == len(y) else 0.0 for x, y in pairs], pa.float64())
+        sizes = np.asarray(left.value_lengths())
+        alike = sizes == np.asarray(right.value_lengths())
+        out = np.zeros(len(sizes))
+        if alike.any():
+            x, y = (np.asarray(side.filter(pa.array(alike)).flatten()) for side in (left, right))
+            out[alike] = np.add.reduceat(x * y, np.cumsum(sizes[alike]) - sizes[alike])
+        return pa.array(out)
 
     return F.arrow_udf(run, "double")(a, b)
 
