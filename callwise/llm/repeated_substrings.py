@@ -156,6 +156,7 @@ def repeats(texts: DataFrame, parts: DataFrame, ranges: int) -> DataFrame:
 
     def sort(table: pa.Table, asked: pa.Table) -> pa.Table:
         known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(p.as_py(), np.uint64) for p in asked["parts"])]))
+        table = table.take(np.unique(np.asarray(table["id"]), return_index=True)[1])  # a repeated row is one text
         column, ids = table["text"].combine_chunks(), np.asarray(table["id"])
         rows = []
         for a, b in slices(column, RUN_BYTES):

@@ -81,8 +81,8 @@ def test_repeated_substrings_equal_brute_force(spark, docs):
                 gone[s : s + 100] = [True] * 100
             seen.add(body[s : s + 100])
         want[i] = bytes(c for c, g in zip(body, gone) if not g)
-    found = repeated_substrings.without_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
-    assert {r["id"]: bytes(r["kept"]) for r in found.collect()} == want
+    found = repeated_substrings.without_repeats(spark.createDataFrame(texts + texts[:4], "doc_id long, text string")).collect()
+    assert len(found) == len(texts) + 4 and {(r["id"], bytes(r["kept"])) for r in found} == set(want.items())
 
 
 def test_fuzzy_passages(docs):
