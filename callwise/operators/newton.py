@@ -9,13 +9,17 @@ methods need hundreds.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: The Hessian of so many indicators takes 128 MB in each task.
+DENSE_SLOTS = 4000
+
 
 def _partials(df: DataFrame, features: str, label: str, weights: str | None, betas: Sequence[np.ndarray], cols: Sequence[Sequence[int] | None]):
     """(gradient, Hessian, loss) of several fits, summed in one pass over the rows.
@@ -56,16 +60,20 @@ def _partials(df: DataFrame, features: str, label: str, weights: str | None, bet
     return out
 
 
-def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str | None, beta: np.ndarray, remap: np.ndarray):
-    """Gradient and Hessian for rows of 0/1 indicators given as arrays of active slot indices.
+def _partials_indicator(
+    df: DataFrame, index_col: str, label: str, weight: str | None, beta: np.ndarray, remap: np.ndarray, dense: bool = True, along: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """(gradient, curvature, loss) for rows of 0/1 indicators given as arrays of active slot indices.
 
-    Only active slots are touched: the Hessian is accumulated with one ``bincount`` over
-    the pairs of active slots of each row, so the cost is n * k^2 for k active slots per
-    row, not n * d^2.
+    The curvature is the Hessian, its diagonal where ``dense`` is false, or its product with ``along``. Only
+    active slots are touched, so a row with k of them costs k^2 steps for the Hessian and k for the others; a
+    task then holds a few numbers for each slot instead of one for each pair.
     """
     d1 = len(beta)
     dummy = d1
     beta_ext = np.concatenate([beta, [0.0]])
+    along_ext = None if along is None else np.concatenate([along, [0.0]])
+    pairwise = dense and along is None
 
     def run(batches):
         def _padded_indices(lists, remap: np.ndarray, dummy: int) -> np.ndarray:
@@ -85,7 +93,7 @@ def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str |
             return out
 
         g = np.zeros(d1 + 1)
-        h = np.zeros((d1 + 1) * (d1 + 1))
+        h = np.zeros((d1 + 1) ** 2 if pairwise else d1 + 1)
         loss = 0.0
         for pdf in batches:
             if len(pdf) == 0:
@@ -99,25 +107,46 @@ def _partials_indicator(df: DataFrame, index_col: str, label: str, weight: str |
             s = w * p * (1.0 - p)
             k = idx.shape[1]
             g += np.bincount(idx.ravel(), weights=np.repeat(r, k), minlength=d1 + 1)
-            pairs = (idx[:, :, None] * (d1 + 1) + idx[:, None, :]).ravel()
-            h += np.bincount(pairs, weights=np.repeat(s, k * k), minlength=(d1 + 1) * (d1 + 1))
+            if pairwise:
+                pairs = (idx[:, :, None] * (d1 + 1) + idx[:, None, :]).ravel()
+                h += np.bincount(pairs, weights=np.repeat(s, k * k), minlength=len(h))
+            else:
+                bend = s if along_ext is None else s * along_ext[idx].sum(axis=1)
+                h += np.bincount(idx.ravel(), weights=np.repeat(bend, k), minlength=len(h))
             loss += float(np.sum(w * (np.logaddexp(0.0, z) - y * z)))
-        h2 = h.reshape(d1 + 1, d1 + 1)[:d1, :d1]
-        yield pd.DataFrame(
-            {"g": [g[:d1].tobytes()], "h": [np.ascontiguousarray(h2).tobytes()], "loss": [loss]}
-        )
-
-    parts = df.mapInPandas(run, "g binary, h binary, loss double")
-    zero = (np.zeros(d1), np.zeros(d1 * d1), 0.0)
-
-    def seq(acc, row):
-        return (acc[0] + np.frombuffer(row["g"]), acc[1] + np.frombuffer(row["h"]), acc[2] + row["loss"])
-
-    def comb(a, b):
-        return (a[0] + b[0], a[1] + b[1], a[2] + b[2])
+        h = h.reshape(d1 + 1, d1 + 1)[:d1, :d1].ravel() if pairwise else h[:d1]
+        yield pd.DataFrame({"sums": [np.concatenate([g[:d1], h, [loss]]).tobytes()]})
 
-    g, h, loss = parts.rdd.treeAggregate(zero, seq, comb, depth=2)
-    return g, h.reshape(d1, d1), loss
+    parts = df.mapInPandas(run, "sums binary")
+    zero = np.zeros(d1 + (d1 * d1 if pairwise else d1) + 1)
+    total = parts.rdd.treeAggregate(zero, lambda acc, row: acc + np.frombuffer(row["sums"]), lambda a, b: a + b, depth=2)
+    g, h, loss = np.split(total, [d1, len(total) - 1])
+    return g, h.reshape(d1, d1) if pairwise else h, float(loss[0])
+
+
+def _solved(h: np.ndarray, g: np.ndarray) -> np.ndarray:
+    try:
+        return np.linalg.solve(h, g)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(h, g, rcond=None)[0]
+
+
+def _conjugate_gradients(product: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, g: np.ndarray, accuracy: float = 1e-3) -> np.ndarray:
+    """Solves H x = g to a relative ``accuracy``, with H known by its products and its diagonal."""
+    scale = 1.0 / np.maximum(diagonal, 1e-12)
+    x, rest = np.zeros(len(g)), g.copy()
+    ahead = scale * rest
+    size = start = float(rest @ ahead)
+    for _ in range(2 * len(g)):
+        if size <= accuracy**2 * start:
+            break
+        bent = product(ahead)
+        length = size / float(ahead @ bent)
+        x += length * ahead
+        rest -= length * bent
+        size, last = float(rest @ (scale * rest)), size
+        ahead = scale * rest + size / last * ahead
+    return x
 
 
 class _Descent:
@@ -132,8 +161,10 @@ class _Descent:
         self.done = False
         self.step = self.last_beta = self.last_objective = None
 
-    def update(self, g: np.ndarray, h: np.ndarray, loss: float) -> None:
-        """Moves on by the sums taken at ``beta``. A step that raised the objective is halved instead."""
+    def update(self, g: np.ndarray, h: np.ndarray, loss: float, product: Callable[[np.ndarray], np.ndarray] | None = None) -> None:
+        """Moves on by the sums taken at ``beta``. A step that raised the objective is halved instead.
+
+        With ``product``, which multiplies the Hessian by a vector, ``h`` is the Hessian's diagonal alone."""
         self.passes += 1
         objective = loss + 0.5 * float(np.sum(self.penalty * self.beta * self.beta))
         if self.last_objective is not None and objective > self.last_objective + 1e-12 * max(1.0, abs(self.last_objective)):
@@ -142,11 +173,10 @@ class _Descent:
             self.beta = self.last_beta if self.done else self.last_beta - self.step
             return
         g = g + self.penalty * self.beta
-        h = h + np.diag(self.penalty)
-        try:
-            self.step = np.linalg.solve(h, g)
-        except np.linalg.LinAlgError:
-            self.step = np.linalg.lstsq(h, g, rcond=None)[0]
+        if product is None:
+            self.step = _solved(h + np.diag(self.penalty), g)
+        else:
+            self.step = _conjugate_gradients(lambda v: product(v) + self.penalty * v, h + self.penalty, g)
         self.last_objective, self.last_beta = objective, self.beta
         self.beta = self.beta - self.step
         small = np.max(np.abs(self.step)) < self.tol * max(1.0, float(np.max(np.abs(self.beta))))
@@ -193,6 +223,7 @@ def fit_logistic_newton(
     tol: float = 1e-9,
     init: np.ndarray | None = None,
     indicator: bool = False,
+    dense_slots: int = DENSE_SLOTS,
 ) -> tuple[float, np.ndarray, int]:
     """Minimise sum(w * logloss) + l2 / 2 * ||slopes||^2 with an unpenalised intercept.
 
@@ -200,7 +231,9 @@ def fit_logistic_newton(
     subset of them; ``init`` is an optional starting [intercept, slopes...]). Returns
     (intercept, slopes, iterations). A step that raises the
     objective is halved until it does not. With ``indicator`` the column instead holds, per
-    row, the array of slots whose 0/1 indicator is set.
+    row, the array of slots whose 0/1 indicator is set. Up to ``dense_slots`` of them, a pass sums the whole
+    Hessian. Beyond, conjugate gradients find the same step from products with it: more passes, but a task's
+    memory grows with the number of slots and not with its square.
 
     Stops when the step is below ``tol`` or can lower the objective by no more than rounding
     errors do; a fit that is not there after ``max_iter`` passes is an error.
@@ -214,7 +247,8 @@ def fit_logistic_newton(
         if fit.passes == max_iter:
             raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
         if indicator:
-            fit.update(*_partials_indicator(df, features, label, weight, fit.beta, remap))
+            sums = partial(_partials_indicator, df, features, label, weight, fit.beta, remap, dense=d <= dense_slots)
+            fit.update(*sums(), product=None if d <= dense_slots else lambda v: sums(along=v)[1])
         else:
             fit.update(*_partials(rows, features, label, weight, [fit.beta], [cols])[0])
     return float(fit.beta[0]), fit.beta[1:], fit.passes

@@ -181,6 +181,9 @@ def test_mutual_information_and_elimination(spark, planted):
     kept, rounds = recursive_elimination(text, ["cat", "x1r"], n_select=5)
     assert len(kept) == 5
     assert [len(names) for names in rounds] == [1] * 5
+    sparse, same_rounds = recursive_elimination(text, ["cat", "x1r"], n_select=5, dense_slots=0)
+    assert same_rounds == rounds and [name for name, _ in sparse] == [name for name, _ in kept]
+    assert np.allclose([c for _, c in sparse], [c for _, c in kept], atol=1e-6)
 
 
 def test_forest_importances_sum_to_one(spark, planted):
