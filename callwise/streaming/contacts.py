@@ -1,7 +1,7 @@
 """Incremental conversion tables over a stream of contact records with late corrections.
 
-Records arrive as files in a landing folder. A stateful operator keyed by contact_id
-keeps the current version of each contact in the checkpointed state store; a record
+Records arrive as files in a landing folder. A streaming aggregate by contact_id
+keeps the versions of each contact in the checkpointed state store; a record
 with a later loaded_at retracts the previous version's contribution and adds its own,
 and exact repeats or older versions change nothing. The emitted change rows are summed
 per micro-batch and appended to a change table with the micro-batch id; a batch replayed
@@ -13,58 +13,39 @@ snapshot tagged with the batch id; readers take the latest snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from callwise.functions.columns import label_from, ratio
 from callwise.sources.contacts import CONTACT_LOG_SCHEMA
 
-CHANGE_SCHEMA = (
-    "contact_id long, campaign_id long, contact_month timestamp, calls int, d_rows long, d_yes long"
-)
-STATE_SCHEMA = "loaded_at timestamp, campaign_id long, contact_month timestamp, calls int, yes long"
-
-
-def contact_changes(records: DataFrame) -> DataFrame:
-    """Change rows (+1 for a new version, -1 retracting the one it replaces) per contact."""
-
-    def _versions(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        """Per contact: retract the stored version and add the newest one when it is later."""
-        newest = None
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            top = pdf.sort_values("loaded_at").iloc[-1]
-            if newest is None or top["loaded_at"] > newest["loaded_at"]:
-                newest = top
-        if newest is None:
-            return
-        rows = []
-        if state.exists:
-            old_ts, old_campaign, old_month, old_calls, old_yes = state.get
-            if pd.Timestamp(newest["loaded_at"]) <= pd.Timestamp(old_ts):
-                return
-            rows.append((key[0], old_campaign, old_month, old_calls, -1, -int(old_yes)))
-        rows.append(
-            (key[0], int(newest["campaign_id"]), pd.Timestamp(newest["contact_month"]).to_pydatetime(), int(newest["calls"]), 1, int(newest["yes"]))
-        )
-        state.update((pd.Timestamp(newest["loaded_at"]).to_pydatetime(), int(newest["campaign_id"]), pd.Timestamp(newest["contact_month"]).to_pydatetime(), int(newest["calls"]), int(newest["yes"])))
-        yield pd.DataFrame(rows, columns=["contact_id", "campaign_id", "contact_month", "calls", "d_rows", "d_yes"])
 
-    slim = records.select(
-        "contact_id",
+def contact_versions(records: DataFrame) -> DataFrame:
+    """Every version of a contact so far, each with the time of the micro-batch that brought it.
+
+    A contact comes a few times at most, so its state stays small."""
+    version = F.struct(
         "loaded_at",
         "campaign_id",
         F.date_trunc("month", F.col("contact_ts")).alias("contact_month"),
         F.col("campaign").alias("calls"),
         label_from("y").cast("long").alias("yes"),
     )
-    return slim.groupBy("contact_id").applyInPandasWithState(
-        _versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    arrival = F.struct(F.current_timestamp().alias("arrived"), version.alias("version"))
+    return records.select("contact_id", arrival.alias("arrival")).groupBy("contact_id").agg(F.collect_set("arrival").alias("versions"))
+
+
+def contact_changes(versions: DataFrame) -> DataFrame:
+    """Change rows (+1 for a new version, -1 retracting the one it replaces) of the contacts of one micro-batch."""
+    last = F.array_max(F.col("versions.arrived"))
+    timed = versions.select("contact_id", "versions", last.alias("_last"))
+    before = F.filter("versions", lambda v: v["arrived"] < F.col("_last"))
+    both = timed.select("contact_id", F.array_max(F.col("versions.version")).alias("new"), F.array_max(F.transform(before, lambda v: v["version"])).alias("old"))
+    later = both.where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
+    signed = F.array(*[F.struct(F.col(c).alias("version"), F.lit(n).cast("long").alias("d_rows")) for c, n in (("new", 1), ("old", -1))])
+    rows = later.select("contact_id", F.inline(signed)).where(F.col("version").isNotNull())
+    return rows.select(
+        "contact_id", "version.campaign_id", "version.contact_month", "version.calls", "d_rows", (F.col("d_rows") * F.col("version.yes")).alias("d_yes")
     )
 
 
@@ -102,11 +83,10 @@ def start_contact_tables(
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(landing_dir)
     )
-    changes = contact_changes(records)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        summed = batch.groupBy("campaign_id", "contact_month", "calls").agg(
+        summed = contact_changes(batch).groupBy("campaign_id", "contact_month", "calls").agg(
             F.sum("d_rows").alias("d_rows"), F.sum("d_yes").alias("d_yes")
         )
         summed.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/changes")
@@ -118,7 +98,7 @@ def start_contact_tables(
             table.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out_dir}/{name}")
 
     return (
-        changes.writeStream.outputMode("append")
+        contact_versions(records).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
         .start()

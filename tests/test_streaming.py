@@ -7,7 +7,7 @@ import tempfile
 from callwise.operators import curve as C
 from callwise.sources.contacts import CONTACT_LOG_SCHEMA, latest_versions
 from callwise.functions.columns import label_from
-from callwise.streaming.contacts import latest_snapshot, run_until_idle, start_contact_tables
+from callwise.streaming.contacts import contact_changes, contact_versions, latest_snapshot, run_until_idle, start_contact_tables
 
 
 def contact_rows(n=300):
@@ -48,3 +48,18 @@ def test_stream_equals_batch_curve_across_restart(spark):
     curated = latest_versions(df).withColumn("label", label_from("y"))
     expect = C.response_curve(curated).toPandas().sort_values("calls").reset_index(drop=True)
     assert got[["calls", "total", "yes_count"]].values.tolist() == expect[["calls", "total", "yes_count"]].values.tolist()
+
+
+def test_contact_changes_run_without_python_workers(spark):
+    records = spark.readStream.schema(CONTACT_LOG_SCHEMA).parquet(tempfile.mkdtemp(prefix="contact-landing-"))
+    plan = contact_versions(records)._jdf.queryExecution().analyzed().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
+def test_a_correction_retracts_the_version_before_it(spark):
+    version = "named_struct('loaded_at', {0}, 'campaign_id', 7L, 'contact_month', date'2020-01-01', 'calls', {1}, 'yes', {2}L)"
+    first, fix = (version.format(*v) for v in ((1, 1, 0), (2, 3, 1)))
+    row = "array(named_struct('arrived', {0}, 'version', {1}), named_struct('arrived', {2}, 'version', {3}))"
+    rows = spark.sql(f"SELECT 1L AS contact_id, {row.format(1, first, 2, fix)} AS versions UNION ALL SELECT 2L, {row.format(1, fix, 2, first)}")
+    changes = contact_changes(rows).select("contact_id", "calls", "d_rows", "d_yes").collect()
+    assert sorted(map(tuple, changes)) == [(1, 1, -1, 0), (1, 3, 1, 1)]
