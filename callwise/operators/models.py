@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -199,7 +198,6 @@ def _encoded_for_fit(data: DataFrame, spec: FeatureSpec, vocabulary: DataFrame |
     encoded = enc.transform(data).select(
         vector_to_array(F.col("features")).alias("_x"), F.col("_label").alias("_y"), F.col("_weight").alias("_w")
     )
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
     n_features = len(slot_names(enc, spec))
     return enc, encoded, n_features
 
@@ -216,15 +214,12 @@ def fit_logistic(
     """L2 logistic regression, unpenalised intercept, minimising sum(w * logloss) + ||beta||^2 / (2C).
 
     The encoding is fitted with MLlib; the coefficients come from distributed Newton
-    iterations over the encoded rows (persisted once for all passes).
+    iterations over the encoded rows (packed once for all passes).
     """
     weights = balanced_weight_map(train, label) if class_weight == "balanced" else class_weight
     data = train.withColumn("_weight", weight_column(weights, label)).withColumn("_label", F.col(label).cast("double"))
     enc, encoded, d = _encoded_for_fit(data, spec, vocabulary)
-    try:
-        b0, b, it = fit_logistic_newton(encoded, "_x", "_y", d, weight="_w", l2=1.0 / C, tol=tol)
-    finally:
-        encoded.unpersist()
+    b0, b, it = fit_logistic_newton(encoded, "_x", "_y", d, weight="_w", l2=1.0 / C, tol=tol)
     return FittedModel(enc, spec, intercept=b0, coef=b, iterations=it)
 
 
@@ -269,11 +264,7 @@ def fit_logistic_variants(
     encoded = enc.transform(train.withColumn("_weights", F.array(*[w.cast("double") for w in weights]))).select(
         vector_to_array(F.col("features")).alias("_x"), F.col(label).cast("double").alias("_y"), "_weights"
     )
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fits = fit_logistics_newton(encoded, "_x", "_y", len(owners), "_weights", l2=1.0 / C, cols=cols)
-    finally:
-        encoded.unpersist()
+    fits = fit_logistics_newton(encoded, "_x", "_y", len(owners), "_weights", l2=1.0 / C, cols=cols)
     coefs = []
     for used, (_, slopes, _) in zip(cols, fits):
         coef = np.zeros(len(owners))
@@ -309,10 +300,7 @@ def fit_logistic_grouped(
         "_label", F.col(label).cast("double")
     )
     enc, encoded, d = _encoded_for_fit(data, spec, vocabulary)
-    try:
-        b0, b, it = fit_logistic_newton(encoded, "_x", "_y", d, weight="_w", l2=1.0 / C, tol=tol)
-    finally:
-        encoded.unpersist()
+    b0, b, it = fit_logistic_newton(encoded, "_x", "_y", d, weight="_w", l2=1.0 / C, tol=tol)
     return FittedModel(enc, spec, intercept=b0, coef=b, iterations=it)
 
 

@@ -1,7 +1,7 @@
 """Penalised logistic regression by Newton's method over a distributed table.
 
-Each iteration is one pass: every task turns its Arrow batches into the gradient and
-Hessian of its rows with NumPy, and the partial sums (one per task, (d+1)^2 numbers sent as raw bytes)
+The rows are packed into blocks once. Each iteration is one pass over them: every task adds up the
+gradient and Hessian of its rows with NumPy, and the partial sums (one per task, (d+1)^2 numbers)
 are combined with a tree reduction. The driver only solves the (d+1) x (d+1) system.
 Newton needs a handful of passes even for strongly collinear inputs, where first-order
 methods need hundreds.
@@ -14,44 +14,62 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: The Hessian of so many indicators takes 128 MB in each task.
 DENSE_SLOTS = 4000
+BLOCK_PARTS = ["bits", "ones", "numbers", "y", "w"]
 
 
-def _partials(df: DataFrame, features: str, label: str, weights: str | None, betas: Sequence[np.ndarray], cols: Sequence[Sequence[int] | None]):
-    """(gradient, Hessian, loss) of several fits, summed in one pass over the rows.
+def _blocks(df: DataFrame, features: str, label: str, weights: str | None, n_features: int) -> DataFrame:
+    """The rows in blocks that NumPy reads as they are: a bit for each 0/1 feature, eight bytes for any other number."""
+    given = F.col(weights) if weights else F.array(F.lit(1.0))
+    rows = df.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y"), given.alias("w"))
 
-    ``weights`` is a column with an array of one weight per fit, or None."""
-    subsets = [None if c is None else np.asarray(c, dtype=int) for c in cols]
+    def pack(batches):
+        for batch in batches:
+            if len(batch):
+                x = np.asarray(batch["x"].flatten()).reshape(len(batch), n_features)
+                bits = ((x == 0) | (x == 1)).all(axis=0)
+                parts = bits, np.packbits(x[:, bits] == 1, axis=1), x[:, ~bits], np.asarray(batch["y"]), np.asarray(batch["w"].flatten())
+                yield pa.RecordBatch.from_pydict({n: pa.array([v.tobytes()], pa.binary()) for n, v in zip(BLOCK_PARTS, parts)})
+
+    return rows.mapInArrow(pack, ", ".join(f"{name} binary" for name in BLOCK_PARTS))
+
+
+def _unpacked(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(features with a leading 1, labels, weights by fit) of a block."""
+    bits, numbers, y = np.frombuffer(block["bits"], bool), np.frombuffer(block["numbers"]), np.frombuffer(block["y"])
+    x = np.ones((len(y), 1 + len(bits)))
+    if bits.any():
+        x[:, 1 + np.flatnonzero(bits)] = np.unpackbits(np.frombuffer(block["ones"], np.uint8).reshape(len(y), -1), axis=1, count=int(bits.sum()))
+    x[:, 1 + np.flatnonzero(~bits)] = numbers.reshape(len(y), -1) if len(numbers) else 0.0
+    return x, y, np.frombuffer(block["w"]).reshape(len(y), -1)
+
+
+def _partials(blocks: DataFrame, betas: Sequence[np.ndarray], cols: Sequence[Sequence[int] | None]):
+    """(gradient, Hessian, loss) of several fits, summed in one pass over the blocks."""
+    subsets = [None if c is None else np.concatenate([[0], np.asarray(c, dtype=int) + 1]) for c in cols]
     sizes = [len(beta) for beta in betas]
 
-    def run(batches):
-        sums = [(np.zeros(d1), np.zeros((d1, d1)), np.zeros(1)) for d1 in sizes]
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            every = np.hstack([np.ones((len(pdf), 1)), np.stack(pdf[features].to_numpy())])
-            target = pdf[label].to_numpy(dtype=float)
-            given = np.stack(pdf[weights].to_numpy()) if weights else np.ones((len(pdf), len(betas)))
-            for i, (beta, subset, (g, h, loss)) in enumerate(zip(betas, subsets, sums)):
-                x, y, w = every, target, given[:, i]
-                if subset is not None:
-                    x = x[:, np.concatenate([[0], subset + 1])]
-                if not w.all():
-                    x, y, w = x[w != 0], y[w != 0], w[w != 0]
-                z = x @ beta
-                p = 1.0 / (1.0 + np.exp(-z))
-                g += x.T @ (w * (p - y))
-                h += (x * (w * p * (1.0 - p))[:, None]).T @ x
-                loss += np.sum(w * (np.logaddexp(0.0, z) - y * z))
-        yield pd.DataFrame({"sums": [np.concatenate([part.ravel() for fit in sums for part in fit]).tobytes()]})
+    def add(total: np.ndarray, block) -> np.ndarray:
+        every, target, given = _unpacked(block)
+        sums = []
+        for i, (beta, subset) in enumerate(zip(betas, subsets)):
+            x, y, w = every if subset is None else every[:, subset], target, given[:, i]
+            if not w.all():
+                x, y, w = x[w != 0], y[w != 0], w[w != 0]
+            z = x @ beta
+            p = 1.0 / (1.0 + np.exp(-z))
+            loss = np.sum(w * (np.logaddexp(0.0, z) - y * z))
+            sums += [x.T @ (w * (p - y)), ((x * (w * p * (1.0 - p))[:, None]).T @ x).ravel(), [loss]]
+        return total + np.concatenate(sums)
 
-    parts = df.mapInPandas(run, "sums binary")
     zero = np.zeros(sum(d1 + d1 * d1 + 1 for d1 in sizes))
-    total = parts.rdd.treeAggregate(zero, lambda acc, row: acc + np.frombuffer(row["sums"]), lambda a, b: a + b, depth=2)
+    total = blocks.rdd.treeAggregate(zero, add, lambda a, b: a + b, depth=2)
     out, at = [], 0
     for d1 in sizes:
         g, h, loss = np.split(total[at : at + d1 + d1 * d1 + 1], [d1, d1 + d1 * d1])
@@ -200,14 +218,18 @@ def fit_logistics_newton(
     of the row; rows of weight 0 are no part of a fit. Returns (intercept, slopes, passes) for each.
     """
     fits = [_Descent(np.zeros(1 + (n_features if c is None else len(c))), l2, tol) for c in cols]
-    for _ in range(max_iter):
-        # Finished fits are summed again at their final place, so that the weights keep their positions.
-        sums = _partials(df, features, label, weights, [f.beta for f in fits], cols)
-        for fit, parts in zip(fits, sums):
-            if not fit.done:
-                fit.update(*parts)
-        if all(f.done for f in fits):
-            return [(float(f.beta[0]), f.beta[1:], f.passes) for f in fits]
+    blocks = _blocks(df, features, label, weights, n_features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(max_iter):
+            # Finished fits are summed again at their final place, so that the weights keep their positions.
+            sums = _partials(blocks, [f.beta for f in fits], cols)
+            for fit, parts in zip(fits, sums):
+                if not fit.done:
+                    fit.update(*parts)
+            if all(f.done for f in fits):
+                return [(float(f.beta[0]), f.beta[1:], f.passes) for f in fits]
+    finally:
+        blocks.unpersist()
     raise RuntimeError(f"a logistic fit did not converge in {max_iter} passes")
 
 
@@ -242,13 +264,20 @@ def fit_logistic_newton(
     fit = _Descent(np.zeros(d + 1) if init is None else np.asarray(init, dtype=float).copy(), l2, tol)
     remap = np.full(n_features, d + 1, dtype=np.int64)
     remap[np.asarray(cols if cols is not None else range(n_features), dtype=np.int64)] = np.arange(1, d + 1)
-    rows = df if indicator or weight is None else df.withColumn(weight, F.array(F.col(weight).cast("double")))
-    while not fit.done:
-        if fit.passes == max_iter:
-            raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
-        if indicator:
-            sums = partial(_partials_indicator, df, features, label, weight, fit.beta, remap, dense=d <= dense_slots)
-            fit.update(*sums(), product=None if d <= dense_slots else lambda v: sums(along=v)[1])
-        else:
-            fit.update(*_partials(rows, features, label, weight, [fit.beta], [cols])[0])
+    blocks = None
+    if not indicator:
+        rows = df if weight is None else df.withColumn(weight, F.array(F.col(weight).cast("double")))
+        blocks = _blocks(rows, features, label, weight, n_features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while not fit.done:
+            if fit.passes == max_iter:
+                raise RuntimeError(f"the logistic fit did not converge in {max_iter} passes")
+            if indicator:
+                sums = partial(_partials_indicator, df, features, label, weight, fit.beta, remap, dense=d <= dense_slots)
+                fit.update(*sums(), product=None if d <= dense_slots else lambda v: sums(along=v)[1])
+            else:
+                fit.update(*_partials(blocks, [fit.beta], [cols])[0])
+    finally:
+        if blocks is not None:
+            blocks.unpersist()
     return float(fit.beta[0]), fit.beta[1:], fit.passes

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from callwise.operators import newton
 from callwise.operators import features as FE
 from callwise.operators import models as M
 from callwise.operators import splits as S
@@ -242,3 +243,11 @@ def test_permutation_drops_equal_scores_of_shuffled_rows(planted, metric):
         assert math.isclose(got.loc[column, "mean_drop"], np.mean(drops), abs_tol=1e-9)
         assert math.isclose(got.loc[column, "std_drop"], np.std(drops), abs_tol=1e-9)
     assert got.loc["x2", "mean_drop"] == 0 and sorted(got["rank"]) == [1, 2, 3]
+
+
+def test_blocks_keep_rows_and_hold_indicators_as_bits(spark):
+    rows = [([float(i % 2 == j % 2) for j in range(16)] + [i / 7], i % 2, [1.0, i / 3]) for i in range(40)]
+    packed = newton._blocks(spark.createDataFrame(rows, "x array<double>, y int, w array<double>").coalesce(1), "x", "y", "w", 17).collect()
+    assert sum(len(b["ones"]) for b in packed) == 2 * 40
+    x, y, w = (np.concatenate(parts) for parts in zip(*map(newton._unpacked, packed)))
+    assert sorted(zip(x.tolist(), y.tolist(), w.tolist())) == sorted(([1.0, *a], float(b), c) for a, b, c in rows)
