@@ -251,3 +251,19 @@ def test_blocks_keep_rows_and_hold_indicators_as_bits(spark):
     assert sum(len(b["ones"]) for b in packed) == 2 * 40
     x, y, w = (np.concatenate(parts) for parts in zip(*map(newton._unpacked, packed)))
     assert sorted(zip(x.tolist(), y.tolist(), w.tolist())) == sorted(([1.0, *a], float(b), c) for a, b, c in rows)
+
+
+def test_indicator_sums_equal_those_of_the_written_out_matrix(spark):
+    """Made-up rows of two source columns, some of which set no indicator; one slot is left out of the fit."""
+    rng = np.random.default_rng(4)
+    first, second, y = rng.integers(0, 4, 300), rng.integers(0, 6, 300), rng.integers(0, 2, 300)
+    rows = [([int(a) if a < 3 else None, int(b) + 3 if b < 5 else None], int(t)) for a, b, t in zip(first, second, y)]
+    packed = newton.Indicators(spark.createDataFrame(rows, "x array<int>, y int"), "x", "y", None, [0, 3], 8)
+    cols, beta = np.array([0, 2, 3, 4, 5, 6, 7]), rng.normal(size=8)
+    x = np.column_stack([np.ones(300), np.eye(4)[first][:, :3], np.eye(6)[second][:, :5]])[:, [0, *(cols + 1)]]
+    p = 1 / (1 + np.exp(-x @ beta))
+    hessian = (x * (p * (1 - p))[:, None]).T @ x
+    g, h, loss = packed.partials(beta, cols)
+    assert np.allclose(g, x.T @ (p - y)) and np.allclose(h, hessian) and np.isclose(loss, -np.log(np.where(y == 1, p, 1 - p)).sum())
+    assert np.allclose(packed.partials(beta, cols, dense=False)[1], np.diag(hessian))
+    assert np.allclose(packed.partials(beta, cols, along=beta)[1], hessian @ beta)
