@@ -16,6 +16,10 @@ from callwise.functions.ranking import global_rank
 from callwise.functions.scalars import attach_row
 
 
+#: Leading bits of a hash by which rows are counted: a range holds one row of 65,536.
+HASH_BITS = 16
+
+
 def seeded_hash(key: str, seed: int, salt: str = "", extra: list[str] | None = None) -> F.Column:
     return F.xxhash64(F.col(key), F.lit(int(seed)), F.lit(salt), *[F.col(c) for c in (extra or [])])
 
@@ -47,15 +51,48 @@ def largest_remainder_quotas(class_counts: dict, test_size: float) -> dict:
     return quotas
 
 
+def last_hashes(hashes: DataFrame, label: str, quotas: dict) -> dict | None:
+    """For each class with a quota, the hash ``_h`` up to which lie exactly so many of its rows; None if equal hashes prevent it.
+
+    Rows are counted in ranges of hashes, and only the different hashes of the range in which the quota is reached come to
+    the driver."""
+    part = F.shiftright("_h", 64 - HASH_BITS)
+    counts = hashes.where(~F.isnull(label)).groupBy(label, part.alias("_part")).count().orderBy(label, "_part").collect()
+    places, below = {}, dict.fromkeys(quotas, 0)
+    for value, number, n in counts:
+        if below[value] < quotas[value] <= below[value] + n:
+            places[value] = (number, quotas[value] - below[value])
+        below[value] += n
+    if set(places) != {value for value, quota in quotas.items() if quota}:
+        return None
+    wanted = F.lit(False)
+    for value, (number, _) in places.items():
+        wanted = wanted | ((F.col(label) == F.lit(value)) & (part == number))
+    found = hashes.where(wanted).groupBy(label, "_h").count().orderBy(label, "_h").collect()
+    last, below = {}, dict.fromkeys(places, 0)
+    for value, h, n in found:
+        below[value] += n
+        if below[value] == places[value][1]:
+            last[value] = h
+    return last if len(last) == len(places) else None
+
+
 def stratified_split(
     df: DataFrame, label: str = "label", key: str = "contact_id", test_size: float = 0.2, seed: int = 42
 ) -> DataFrame:
     """Add ``split`` keeping class proportions: each class's test share is its largest-remainder quota.
 
-    The two class counts are the only values brought to the driver.
+    Only the hash of the last test row of each class is looked up, so no row is sorted or moved. Where keys repeat
+    right there, the rows are ranked instead.
     """
     counts = {r[0]: int(r[1]) for r in df.groupBy(label).count().collect()}
     quotas = largest_remainder_quotas(counts, test_size)
+    last = last_hashes(df.select(label, seeded_hash(key, seed, "stratified").alias("_h")), label, quotas)
+    if last is not None:
+        chosen = F.lit(False)
+        for value, h in last.items():
+            chosen = chosen | (F.col(label).eqNullSafe(F.lit(value)) & (seeded_hash(key, seed, "stratified") <= F.lit(h)))
+        return df.select(label, *[c for c in df.columns if c != label], F.when(chosen, F.lit("test")).otherwise(F.lit("train")).alias("split"))
     spark = df.sparkSession
     quota_df = spark.createDataFrame(
         [(c, q) for c, q in quotas.items()], f"{label} {df.schema[label].dataType.simpleString()}, _quota long"

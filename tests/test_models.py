@@ -267,3 +267,16 @@ def test_indicator_sums_equal_those_of_the_written_out_matrix(spark):
     assert np.allclose(g, x.T @ (p - y)) and np.allclose(h, hessian) and np.isclose(loss, -np.log(np.where(y == 1, p, 1 - p)).sum())
     assert np.allclose(packed.partials(beta, cols, dense=False)[1], np.diag(hessian))
     assert np.allclose(packed.partials(beta, cols, along=beta)[1], hessian @ beta)
+
+
+def test_a_split_moves_no_rows(spark):
+    """Rows with keys of their own are split in place; repeated keys still give parts of the exact size."""
+    rows = spark.range(5000).select(F.col("id").alias("contact_id"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    split = S.stratified_split(rows, test_size=0.2, seed=42)
+    assert "Exchange" not in split._jdf.queryExecution().executedPlan().toString()
+    ranks = S.global_rank(rows.withColumn("_h", S.seeded_hash("contact_id", 42, "stratified")), ["label"], [F.col("_h")], F.col("_h"))
+    quotas = S.largest_remainder_quotas({0: 4285, 1: 715}, 0.2)
+    expected = {r["contact_id"] for r in ranks.collect() if r["rank"] <= quotas[r["label"]]}
+    assert {r["contact_id"] for r in split.where("split = 'test'").collect()} == expected
+    same = S.stratified_split(rows.withColumn("contact_id", F.lit(1).cast("long")), test_size=0.2, seed=42)
+    assert same.where("split = 'test'").count() == 1000
