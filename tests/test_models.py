@@ -5,11 +5,13 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from callwise.operators import newton
 from callwise.operators import features as FE
 from callwise.operators import models as M
+from callwise.operators import selection
 from callwise.operators import splits as S
 from callwise.operators.knn import knn_scores
 from callwise.operators.selection import mutual_information, permutation_drops, recursive_elimination
@@ -280,3 +282,25 @@ def test_a_split_moves_no_rows(spark):
     assert {r["contact_id"] for r in split.where("split = 'test'").collect()} == expected
     same = S.stratified_split(rows.withColumn("contact_id", F.lit(1).cast("long")), test_size=0.2, seed=42)
     assert same.where("split = 'test'").count() == 1000
+
+
+def test_a_linear_score_builds_no_vector_for_a_row(planted):
+    df, _ = planted
+    model = M.fit_logistic(df, M.FeatureSpec(["cat"], ["x1"]))
+    plan = model.score(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "UDF" not in plan and "lambda" not in plan
+    encoded = model.pipeline.transform(df).select("contact_id", vector_to_array("features").alias("x")).orderBy("contact_id").toPandas()
+    z = model.intercept + np.stack(encoded["x"]) @ model.coef
+    assert np.allclose(model.score(df).orderBy("contact_id").toPandas()["prob"], 1 / (1 + np.exp(-z)), atol=1e-12)
+
+
+@pytest.mark.parametrize("metric", ["accuracy", "auc"])
+def test_permutations_meet_in_small_groups(planted, metric, monkeypatch):
+    """Many small groups of ranks give the same drops as one group, and the rows are not ranked by sorted windows."""
+    df, _ = planted
+    model = M.fit_logistic(df, M.FeatureSpec(["cat"], ["x1"]))
+    whole = permutation_drops(model, df, ["cat", "x1"], metric, repeats=2, seed=5).toPandas()
+    monkeypatch.setattr(selection, "PAIRED_ROWS", 70)
+    monkeypatch.setattr(selection, "RANKED_ROWS", 90)
+    parts = permutation_drops(model, df, ["cat", "x1"], metric, repeats=2, seed=5).toPandas()
+    assert np.allclose(whole[["mean_drop", "std_drop"]], parts[["mean_drop", "std_drop"]], atol=1e-12)
