@@ -76,7 +76,10 @@ def split_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     path = spark.conf.get(copy_setting("split", data_dir), None)
     if path:
         return spark.read.parquet(path)
-    return S.stratified_split(model_frame(spark, data_dir), test_size=0.2, seed=SEED)
+    # The split reads the contacts several times; stored, they are curated once.
+    contacts, path = model_frame(spark, data_dir), scratch_path(spark, "contacts")
+    contacts.write.parquet(path)
+    return S.stratified_split(spark.read.schema(contacts.schema).parquet(path), test_size=0.2, seed=SEED)
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:

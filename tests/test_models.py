@@ -15,6 +15,8 @@ from callwise.operators import selection
 from callwise.operators import splits as S
 from callwise.operators.knn import knn_scores
 from callwise.operators.selection import mutual_information, permutation_drops, recursive_elimination
+from callwise.plans import modeling
+from callwise.sources.contacts import CONTACT_LOG_SCHEMA
 from tests.conftest import data_dir
 
 
@@ -304,3 +306,13 @@ def test_permutations_meet_in_small_groups(planted, metric, monkeypatch):
     monkeypatch.setattr(selection, "RANKED_ROWS", 90)
     parts = permutation_drops(model, df, ["cat", "x1"], metric, repeats=2, seed=5).toPandas()
     assert np.allclose(whole[["mean_drop", "std_drop"]], parts[["mean_drop", "std_drop"]], atol=1e-12)
+
+
+def test_the_split_curates_contacts_once(spark, tmp_path):
+    """Made-up contacts, each stored twice: the split reads a stored copy and not the whole log again."""
+    ids = spark.range(100)
+    rows = ids.select(*[F.col("id").cast(f.dataType).alias(f.name) for f in CONTACT_LOG_SCHEMA if f.name != "y"], F.lit("yes").alias("y"))
+    rows.union(rows).select(*CONTACT_LOG_SCHEMA.fieldNames()).write.parquet(f"{tmp_path}/contact_log.parquet")
+    frame = modeling.split_frame(spark, str(tmp_path))
+    assert "Window" not in frame._jdf.queryExecution().optimizedPlan().toString()
+    assert frame.count() == 100 and frame.where("split = 'test'").count() == 20
