@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,34 @@ def test_repeated_substrings_equal_brute_force(spark, docs):
     assert len(found) == len(texts) + 4 and {(r["id"], bytes(r["kept"])) for r in found} == set(want.items())
 
 
+def test_few_places_stand_for_all_repeats():
+    """Every 100 bytes hold an anchor, copies have theirs at the same places, and only about one byte in 26 is one."""
+    passage = prose(8, 200)
+    row, place, part = repeated_substrings.anchors(pa.array([prose(80, 500) + passage, None, "short", passage]))
+    assert len(place) < (len(prose(80, 500)) + 2 * len(passage)) / 20
+    last = place[row == 3]
+    assert np.diff(last).max() <= 51 and last[0] <= 50 and last[-1] >= len(passage) - 100
+    assert set(part[row == 3]) <= set(part[row == 0])
+
+
+def test_repeats_in_other_surroundings(spark):
+    """Made-up texts share passages of 99 to 140 bytes, at their edges too, each time with other text around them."""
+    passage, texts = prose(9, 60), []
+    for i in range(40):
+        shared = passage[i : i + 99 + i]
+        texts.append(prose(900 + i, i % 3 * 10) + shared + prose(950 + i, i % 2 * 10))
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        gone = [False] * len(text)
+        for s in range(len(text) - 99):
+            if text[s : s + 100] in seen:
+                gone[s : s + 100] = [True] * 100
+            seen.add(text[s : s + 100])
+        want[i] = "".join(c for c, g in zip(text, gone) if not g).encode()
+    found = repeated_substrings.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["id"]: bytes(r["kept"]) for r in found} == want
+
+
 def test_fuzzy_passages(docs):
     found = {(r["id"], r["ref"]): r["identity"] for r in fuzzy_passages.shared_passages(docs).collect()}
     assert set(found) == {(1, 0), (2, 0), (4, 3)}
